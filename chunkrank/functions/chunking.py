@@ -60,7 +60,8 @@ def anchors(content: bytes, m: int, q: int) -> np.ndarray:
         prefix = np.empty(len(window) + 1, dtype=np.uint32)
         prefix[0] = 0
         np.cumsum(weighted, dtype=np.uint32, out=prefix[1:])
-        diff = prefix[m:] - prefix[:-m]
+        span = stop - start
+        diff = prefix[m:m + span] - prefix[:span]
         hits = np.flatnonzero((diff & mask) == 0)
         found.append(hits.astype(np.int64) + start)
         start = stop

@@ -319,7 +319,8 @@ def write_restored_files(spark: SparkSession, folder: str) -> DataFrame:
     accepted, rejected = FS.safe_names(restored)
     rejected.write.parquet(f"{base}/rejected")
     FS.write_files(accepted, f"{base}/files")
-    return FS.read_back(spark, f"{base}/files")
+    back = FS.read_back(spark, f"{base}/files")
+    return accepted.select("path", "name").join(back, "name").select("path", "size", "content_md5")
 
 
 def delete_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -87,5 +87,9 @@ def link_pairs(web_links: DataFrame) -> DataFrame:
 
 
 def edge_pairs(edges: DataFrame) -> DataFrame:
-    """Collapse an edge multiset ``(src, dst)`` into pairs with multiplicity."""
-    return edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("multiplicity"))
+    """Collapse an edge multiset ``(src, dst)`` into pairs with multiplicity.
+
+    A row with a missing end is not an edge and is dropped.
+    """
+    return (edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+            .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("multiplicity")))

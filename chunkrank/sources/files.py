@@ -50,9 +50,10 @@ def safe_names(files: DataFrame):
     dup = ok.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("name")
     # Every folder a file needs: the prefixes of its name.
     parts = F.split(F.col("name"), "/")
+    depths = F.when(F.size(parts) > 1, F.sequence(F.lit(1), F.size(parts) - 1)).otherwise(
+        F.array().cast("array<int>"))
     folders = (ok.select(F.explode(F.transform(
-        F.sequence(F.lit(1), F.size(parts) - 1),
-        lambda k: F.array_join(F.slice(parts, 1, k), "/"))).alias("name"))
+        depths, lambda k: F.array_join(F.slice(parts, 1, k), "/"))).alias("name"))
         .where(F.col("name").isNotNull()).distinct())
     clash = dup.unionByName(folders).distinct().withColumn("clash", F.lit(True))
     checked = ok.join(clash, "name", "left")
@@ -97,13 +98,16 @@ def write_files(files: DataFrame, directory: str) -> DataFrame:
 
 
 def read_back(spark: SparkSession, directory: str) -> DataFrame:
-    """Files under ``directory`` as ``(path, size, content_md5)``; ``path`` relative to it."""
+    """Files under ``directory`` as ``(name, size, content_md5)``; ``name`` is relative to it.
+
+    Temporary files (names starting with a dot) are skipped.
+    """
     root = local_path(directory).rstrip("/")
     raw = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
            .option("pathGlobFilter", "[!.]*").load(directory))
-    rel = F.regexp_replace(F.col("path"), r"^file:", "")
-    rel = F.expr(f"substring(regexp_replace(path, '^file:', ''), {len(root) + 2})")
-    return raw.select(rel.alias("path"), F.col("length").alias("size"), F.md5("content").alias("content_md5"))
+    local = F.regexp_replace(F.col("path"), r"^file:(//)?", "")
+    name = F.substring(local, len(root) + 2, 1 << 30)
+    return raw.select(name.alias("name"), F.col("length").alias("size"), F.md5("content").alias("content_md5"))
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
