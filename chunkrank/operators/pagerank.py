@@ -138,10 +138,12 @@ def _incoming(graph: RankGraph, state: DataFrame) -> DataFrame:
             .select(F.col("id").alias("src"),
                     F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"),
                     (F.col("rank") / F.col("out_degree")).alias("unit")))
-    contrib = (graph.links.join(msgs, ["src", "salt"])
+    # Hash joins build on the vertex-sized side and stream the pre-partitioned
+    # links, so the edge table is neither shuffled nor sorted in any round.
+    contrib = (graph.links.join(msgs.hint("shuffle_hash"), ["src", "salt"])
                .select("dst", (F.col("unit") * F.col("multiplicity")).alias("c")))
     sums = contrib.groupBy("dst").agg(F.sum("c").alias("inc"))
-    return (state.join(sums, state["id"] == sums["dst"], "left")
+    return (state.join(sums.hint("shuffle_hash"), state["id"] == sums["dst"], "left")
             .select("id", "out_degree", "salts", "jump", F.col("rank").alias("prev_rank"),
                     F.coalesce(F.col("inc"), F.lit(0.0)).alias("incoming")))
 

@@ -364,3 +364,10 @@ def link_table_merge(spark: SparkSession, folder: str) -> DataFrame:
     if batches:
         table.merge(links.where(week == F.lit(batches[-1])), batch_id=str(batches[-1]))
     return table.read()
+
+
+def monte_carlo_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate ranks (jump 0.15, sinks spread evenly) from 128 random walks per vertex."""
+    from chunkrank.operators.random_walks import monte_carlo_ranks
+    graph = PR.build_rank_graph(_pairs(spark, folder))
+    return monte_carlo_ranks(graph, JUMP, walks_per_vertex=128)

@@ -131,3 +131,17 @@ def test_invalid_parameters_raise(golden_pairs):
         PR.run_rounds(graph, 1.5, 1)
     with pytest.raises(ValueError):
         PR.run_rounds(graph, 0.15, -1)
+
+
+def test_monte_carlo_within_bounds(spark, mid_dir):
+    from chunkrank.plans import graph_jobs
+    mc = ranks(graph_jobs.monte_carlo_pagerank(spark, mid_dir))
+    exact = ranks(graph_jobs.pagerank_until_converged(spark, mid_dir).select("id", "rank"))
+    n = len(exact)
+    assert mc.keys() == exact.keys()
+    assert math.isclose(sum(mc.values()), 1.0, rel_tol=0.01)
+    for k, v in exact.items():
+        if v >= 20 / n:
+            assert abs(mc[k] - v) <= 0.1 * v, k
+        else:
+            assert abs(mc[k] - v) <= 2 / n, k
