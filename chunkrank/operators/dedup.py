@@ -18,6 +18,8 @@ one task except where a single file's own chunk list is needed.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -150,12 +152,23 @@ def unique_chunks(chunks: DataFrame) -> DataFrame:
             .select("digest", "size", "data", "first_upload_id", "first_chunk_no", "occurrences"))
 
 
+def count_distinct_by(df: DataFrame, keys, col: str, alias: str) -> DataFrame:
+    """``keys + [alias]``: distinct non-null values of ``col`` per key.
+
+    The distinct pairs are formed first (shuffled on key and value), then
+    counted per key with map-side partial counts, so one hot key's values are
+    spread over many tasks instead of meeting in one.
+    """
+    keys = list(keys)
+    pairs = df.where(F.col(col).isNotNull()).select(*keys, col).distinct()
+    return pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias(alias))
+
+
 def chunk_ref_counts(live_chunks: DataFrame) -> DataFrame:
     """References per digest over live files' chunk lists, and how many live files use it."""
-    return live_chunks.groupBy("digest").agg(
-        F.count(F.lit(1)).alias("ref_count"),
-        F.count_distinct("upload_id").alias("n_files"),
-        F.first("size").alias("size"))
+    refs = live_chunks.groupBy("digest").agg(F.count(F.lit(1)).alias("ref_count"), F.first("size").alias("size"))
+    files = count_distinct_by(live_chunks, ["digest"], "upload_id", "n_files")
+    return refs.join(files, "digest")
 
 
 def store_totals(catalog: DataFrame, recipes: DataFrame) -> DataFrame:
@@ -201,3 +214,64 @@ def restore(recipes: DataFrame, chunk_store: DataFrame, key: str = "path") -> Da
     pieces = recipes.join(chunk_store.select("digest", "data"), "digest")
     return pieces.groupBy(key).agg(
         F.expr("listagg(data) WITHIN GROUP (ORDER BY chunk_no)").alias("content"))
+
+
+class Uploads:
+    """Upload commands read once, without moving file bytes to deduplicate them.
+
+    Redelivered commands repeat the whole row.  Validity, size and content MD5
+    are computed in the scan, so only metadata is shuffled to keep one row per
+    upload_id; chunking runs on the scanned rows where they are, and chunk
+    rows (small) are deduplicated by ``(upload_id, chunk_no)``.  Bytes travel
+    only into the digest-keyed chunk store.
+    """
+
+    def __init__(self, raw: DataFrame):
+        self.raw = raw
+
+    @cached_property
+    def meta(self) -> DataFrame:
+        """One row per upload_id: path, parameters, time, size, content MD5 and rejection reason."""
+        return (self.raw.select("upload_id", "path", "m", "q", "max_chunk", "uploaded_at",
+                                F.length("content").cast("long").alias("size"),
+                                F.md5("content").alias("content_md5"),
+                                rejection_reason().alias("reason"))
+                .dropDuplicates(["upload_id"]))
+
+    @property
+    def valid(self) -> DataFrame:
+        return self.meta.where(F.col("reason").isNull()).drop("reason")
+
+    @property
+    def latest(self) -> DataFrame:
+        """Per path: latest valid upload ``(path, upload_id, uploaded_at, versions)``."""
+        return latest_versions(self.valid)
+
+    @property
+    def live(self) -> DataFrame:
+        """Metadata of the live version of every path."""
+        return self.valid.join(self.latest.select("upload_id"), "upload_id", "left_semi")
+
+    def chunk_rows(self, with_data: bool = False, rows: DataFrame | None = None) -> DataFrame:
+        """Chunks of valid scanned rows; copies of a redelivered upload appear once per copy."""
+        src = self.raw if rows is None else rows
+        return chunk_files(src.where(is_valid()).select("upload_id", "content", "m", "q", "max_chunk"),
+                           with_data=with_data)
+
+    def chunks(self, rows: DataFrame | None = None) -> DataFrame:
+        """``(upload_id, chunk_no, offset, size, digest)``: one row per chunk of every valid upload."""
+        return self.chunk_rows(rows=rows).dropDuplicates(["upload_id", "chunk_no"])
+
+    def chunk_store(self, rows: DataFrame | None = None) -> DataFrame:
+        """``(digest, size, data)``: one copy of the bytes of every digest of valid uploads."""
+        return (self.chunk_rows(with_data=True, rows=rows).groupBy("digest")
+                .agg(F.first("size").alias("size"), F.first("data").alias("data")))
+
+    def with_meta(self, chunks: DataFrame) -> DataFrame:
+        """Chunks with ``path`` and ``uploaded_at`` of their upload."""
+        return chunks.join(self.meta.select("upload_id", "path", "uploaded_at"), "upload_id")
+
+    def live_chunks(self) -> DataFrame:
+        """Chunks of live files, with ``path`` and ``uploaded_at``."""
+        live = self.latest.select("upload_id", "path", "uploaded_at")
+        return self.chunks().join(live, "upload_id")

@@ -26,37 +26,32 @@ from chunkrank.sources.tables import read_table
 
 # Uploads before this instant form the "existing store" in the incremental reports.
 STORE_CUTOFF = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
+# Largest number of distinct chunking parameter sets compared in one report.
+MAX_PARAMETER_SETS = 4096
 
 
-def _uploads(spark: SparkSession, folder: str) -> DataFrame:
-    return D.distinct_uploads(read_table(spark, folder, "file_uploads"))
+def _raw(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "file_uploads")
 
 
-def _valid(spark: SparkSession, folder: str) -> DataFrame:
-    return D.valid_uploads(_uploads(spark, folder))
+def _corpus(spark: SparkSession, folder: str) -> D.Uploads:
+    return D.Uploads(_raw(spark, folder))
 
 
 def _requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "file_requests").dropDuplicates(["request_id"])
 
 
-def _live_chunks(valid: DataFrame, with_data: bool = False) -> DataFrame:
-    """Chunks of live files with ``path`` and ``uploaded_at``."""
-    return D.upload_chunks(D.live_uploads(valid), with_data=with_data)
-
-
 # ------------------------------------------------------------ reading and validation
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """One row per upload command with its size and content MD5 (null for null content)."""
-    return _uploads(spark, folder).select(
-        "upload_id", "path", F.length("content").cast("long").alias("size"), F.md5("content").alias("content_md5"))
+    return _corpus(spark, folder).meta.select("upload_id", "path", "size", "content_md5")
 
 
 def upload_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Upload commands that cannot be stored, with the first rule each breaks, written to quarantine."""
-    bad = (_uploads(spark, folder).withColumn("reason", D.rejection_reason())
-           .where(F.col("reason").isNotNull()).select("upload_id", "path", "reason"))
+    bad = _corpus(spark, folder).meta.where(F.col("reason").isNotNull()).select("upload_id", "path", "reason")
     out = scratch_path(spark, "upload-quarantine")
     bad.write.parquet(out)
     return spark.read.schema(bad.schema).parquet(out)
@@ -74,7 +69,7 @@ def request_rejections(requests: DataFrame, valid: DataFrame) -> DataFrame:
 
 def request_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Download/delete commands quarantined for an unknown action or path."""
-    bad = request_rejections(_requests(spark, folder), _valid(spark, folder))
+    bad = request_rejections(_requests(spark, folder), _corpus(spark, folder).valid)
     out = scratch_path(spark, "request-quarantine")
     bad.write.parquet(out)
     return spark.read.schema(bad.schema).parquet(out)
@@ -84,32 +79,40 @@ def request_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def rolling_anchors(spark: SparkSession, folder: str) -> DataFrame:
     """Anchor positions (window hash 0 mod q) of every valid upload."""
-    return D.rolling_anchors(_uploads(spark, folder))
+    return D.rolling_anchors(_raw(spark, folder)).dropDuplicates(["upload_id", "position"])
 
 
 def chunk_boundaries(spark: SparkSession, folder: str) -> DataFrame:
     """Content-defined chunk offsets and sizes of every valid upload."""
-    return D.chunk_files(_valid(spark, folder)).select("upload_id", "chunk_no", "offset", "size")
+    return _corpus(spark, folder).chunks().select("upload_id", "chunk_no", "offset", "size")
 
 
 def split_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """The bytes of every chunk of every valid upload."""
-    return D.chunk_files(_valid(spark, folder), with_data=True).select("upload_id", "chunk_no", "offset", "data")
+    rows = _corpus(spark, folder).chunk_rows(with_data=True)
+    return rows.dropDuplicates(["upload_id", "chunk_no"]).select("upload_id", "chunk_no", "offset", "data")
 
 
 def chunk_digests(spark: SparkSession, folder: str) -> DataFrame:
     """MD5 identity of every chunk of every valid upload."""
-    return D.chunk_files(_valid(spark, folder)).select("upload_id", "chunk_no", "size", "digest")
+    return _corpus(spark, folder).chunks().select("upload_id", "chunk_no", "size", "digest")
 
 
 def unique_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """One stored copy per digest over all valid uploads, owned by its first occurrence."""
-    return D.unique_chunks(D.upload_chunks(_valid(spark, folder), with_data=True))
+    corpus = _corpus(spark, folder)
+    chunks = corpus.with_meta(corpus.chunks())
+    first = F.min(F.struct("uploaded_at", "upload_id", "chunk_no")).alias("first")
+    owners = chunks.groupBy("digest").agg(first, F.count(F.lit(1)).alias("occurrences"), F.first("size").alias("size"))
+    store = corpus.chunk_store().select("digest", "data")
+    return (owners.join(store, "digest")
+            .select("digest", "size", "data", F.col("first.upload_id").alias("first_upload_id"),
+                    F.col("first.chunk_no").alias("first_chunk_no"), "occurrences"))
 
 
 def approx_distinct_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct digests (0.5% standard error) and the exact chunk count."""
-    chunks = D.chunk_files(_valid(spark, folder))
+    chunks = _corpus(spark, folder).chunks()
     return chunks.agg(F.approx_count_distinct("digest", rsd=0.005).cast("long").alias("distinct_chunks_estimate"),
                       F.count(F.lit(1)).alias("total_chunks"))
 
@@ -118,25 +121,24 @@ def approx_distinct_chunks(spark: SparkSession, folder: str) -> DataFrame:
 
 def replace_reuploaded_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per path: its latest valid version, number of valid versions and current size."""
-    valid = _valid(spark, folder)
-    latest = D.latest_versions(valid)
-    sizes = valid.select("upload_id", F.length("content").cast("long").alias("size"))
-    return latest.join(sizes, "upload_id").select("path", "upload_id", "uploaded_at", "versions", "size")
+    corpus = _corpus(spark, folder)
+    sizes = corpus.valid.select("upload_id", "size")
+    return corpus.latest.join(sizes, "upload_id").select("path", "upload_id", "uploaded_at", "versions", "size")
 
 
 def file_recipes(spark: SparkSession, folder: str) -> DataFrame:
     """Ordered chunk recipe of every live file."""
-    return _live_chunks(_valid(spark, folder)).select("path", "upload_id", "chunk_no", "offset", "size", "digest")
+    return _corpus(spark, folder).live_chunks().select("path", "upload_id", "chunk_no", "offset", "size", "digest")
 
 
 def chunk_ref_counts(spark: SparkSession, folder: str) -> DataFrame:
     """References and using files per digest over the live files."""
-    return D.chunk_ref_counts(_live_chunks(_valid(spark, folder))).select("digest", "ref_count", "n_files")
+    return D.chunk_ref_counts(_corpus(spark, folder).live_chunks()).select("digest", "ref_count", "n_files")
 
 
 def top_shared_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 digests referenced most often by live files."""
-    refs = D.chunk_ref_counts(_live_chunks(_valid(spark, folder)))
+    refs = D.chunk_ref_counts(_corpus(spark, folder).live_chunks())
     top = refs.orderBy(F.col("ref_count").desc(), F.col("digest").asc()).limit(50)
     w = Window.orderBy(F.col("ref_count").desc(), F.col("digest").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank_no"), "digest",
@@ -145,10 +147,9 @@ def top_shared_chunks(spark: SparkSession, folder: str) -> DataFrame:
 
 def collect_garbage(spark: SparkSession, folder: str) -> DataFrame:
     """Digests stored by some valid upload that no live file references any more."""
-    valid = _valid(spark, folder)
-    all_chunks = D.upload_chunks(valid)
-    live = D.latest_versions(valid).select("upload_id")
-    live_digests = all_chunks.join(live, "upload_id", "left_semi").select("digest")
+    corpus = _corpus(spark, folder)
+    all_chunks = corpus.with_meta(corpus.chunks())
+    live_digests = all_chunks.join(corpus.latest.select("upload_id"), "upload_id", "left_semi").select("digest")
     dead = all_chunks.join(live_digests, "digest", "left_anti")
     last = dead.groupBy("digest").agg(F.max(F.struct("uploaded_at", "upload_id")).alias("l"),
                                       F.first("size").alias("size"))
@@ -157,50 +158,52 @@ def collect_garbage(spark: SparkSession, folder: str) -> DataFrame:
 
 def chunk_size_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Live chunk sizes in power-of-two buckets: logical chunks, distinct digests, bytes."""
-    live = _live_chunks(_valid(spark, folder))
+    live = _corpus(spark, folder).live_chunks()
     bucket = (F.length(F.bin(F.col("size").cast("long"))) - 1).cast("int")
-    return (live.withColumn("bucket", bucket).groupBy("bucket")
-            .agg(F.count(F.lit(1)).alias("logical_chunks"), F.count_distinct("digest").alias("unique_chunks"),
-                 F.sum("size").cast("long").alias("logical_bytes")))
+    sized = live.withColumn("bucket", bucket)
+    logical = sized.groupBy("bucket").agg(F.count(F.lit(1)).alias("logical_chunks"),
+                                          F.sum("size").cast("long").alias("logical_bytes"))
+    distinct = D.count_distinct_by(sized, ["bucket"], "digest", "unique_chunks")
+    return logical.join(distinct, "bucket").select("bucket", "logical_chunks", "unique_chunks", "logical_bytes")
 
 
-def _catalog(valid: DataFrame, live_chunks: DataFrame) -> DataFrame:
+def _catalog(corpus: D.Uploads, live_chunks: DataFrame) -> DataFrame:
     """One row per live path: upload id, size and chunk count (empty files included)."""
-    live = D.live_uploads(valid).select("path", "upload_id", F.length("content").cast("long").alias("size"))
+    live = corpus.live.select("path", "upload_id", "size")
     counts = live_chunks.groupBy("upload_id").agg(F.count(F.lit(1)).cast("int").alias("n_chunks"))
     return (live.join(counts, "upload_id", "left")
             .select("path", "upload_id", "size", F.coalesce("n_chunks", F.lit(0)).cast("int").alias("n_chunks")))
 
 
-def _packs(valid: DataFrame, chunks: DataFrame):
-    new = TL.new_chunks(chunks, valid.select("upload_id", "path", "uploaded_at"))
+def _packs(corpus: D.Uploads, chunks: DataFrame):
+    new = TL.new_chunks(chunks, corpus.valid.select("upload_id", "path", "uploaded_at"))
     new = new.checkpoint(eager=True)
     return P.assign_packs(new), new
 
 
 def assign_packs(spark: SparkSession, folder: str) -> DataFrame:
     """Each upload's new chunks placed next-fit into 1 MiB packs, in upload order."""
-    valid = _valid(spark, folder)
-    packs, _ = _packs(valid, D.upload_chunks(valid))
+    corpus = _corpus(spark, folder)
+    packs, _ = _packs(corpus, corpus.chunks())
     return packs
 
 
 def pack_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Live references per pack; packs without any are reclaimable."""
-    valid = _valid(spark, folder)
-    chunks = D.upload_chunks(valid).checkpoint(eager=True)
-    packs, new = _packs(valid, chunks)
-    live = chunks.join(D.latest_versions(valid).select("upload_id"), "upload_id", "left_semi")
+    corpus = _corpus(spark, folder)
+    chunks = corpus.chunks().checkpoint(eager=True)
+    packs, new = _packs(corpus, chunks)
+    live = chunks.join(corpus.latest.select("upload_id"), "upload_id", "left_semi")
     return P.pack_usage(packs, new, D.chunk_ref_counts(live))
 
 
 def dedup_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Store totals after all uploads, with live packs and the deduplication ratio."""
-    valid = _valid(spark, folder)
-    chunks = D.upload_chunks(valid).checkpoint(eager=True)
-    live = chunks.join(D.latest_versions(valid).select("upload_id"), "upload_id", "left_semi")
-    totals = D.store_totals(_catalog(valid, live), live)
-    packs, new = _packs(valid, chunks)
+    corpus = _corpus(spark, folder)
+    chunks = corpus.chunks().checkpoint(eager=True)
+    live = chunks.join(corpus.latest.select("upload_id"), "upload_id", "left_semi")
+    totals = D.store_totals(_catalog(corpus, live), live)
+    packs, new = _packs(corpus, chunks)
     live_packs = P.live_pack_count(packs, new, live).first()[0]
     return totals.select("files", "logical_chunks", "unique_chunks", "logical_bytes", "unique_bytes",
                          F.lit(live_packs).cast("long").alias("live_packs"), "ratio")
@@ -210,19 +213,18 @@ def dedup_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def classify_new_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """For uploads after the cutoff arriving at the store built before it: which chunks are new."""
-    valid = _valid(spark, folder)
-    before = valid.where(F.col("uploaded_at") < F.lit(STORE_CUTOFF))
-    batch = valid.where(F.col("uploaded_at") >= F.lit(STORE_CUTOFF))
-    store_digests = _live_chunks(before).select("digest").distinct()
-    chunks = D.upload_chunks(batch).checkpoint(eager=True)
-    first = (chunks.groupBy("digest")
+    corpus = _corpus(spark, folder)
+    chunks = corpus.with_meta(corpus.chunks()).checkpoint(eager=True)
+    before = corpus.valid.where(F.col("uploaded_at") < F.lit(STORE_CUTOFF))
+    store_ids = D.latest_versions(before).select("upload_id")
+    store_digests = chunks.join(store_ids, "upload_id", "left_semi").select("digest").distinct()
+    batch = chunks.where(F.col("uploaded_at") >= F.lit(STORE_CUTOFF))
+    first = (batch.groupBy("digest")
              .agg(F.min(F.struct("uploaded_at", "upload_id", "chunk_no")).alias("f"))
              .join(store_digests, "digest", "left_anti")
-             .select("digest", F.lit(True).alias("is_first"),
-                     F.col("f.upload_id").alias("f_upload"), F.col("f.chunk_no").alias("f_chunk")))
-    joined = chunks.join(first, "digest", "left")
-    is_new = (F.col("is_first").isNotNull() & (F.col("f_upload") == F.col("upload_id"))
-              & (F.col("f_chunk") == F.col("chunk_no")))
+             .select("digest", F.col("f.upload_id").alias("f_upload"), F.col("f.chunk_no").alias("f_chunk")))
+    joined = batch.join(first, "digest", "left")
+    is_new = (F.col("f_upload") == F.col("upload_id")) & (F.col("f_chunk") == F.col("chunk_no"))
     return joined.select("upload_id", "chunk_no", "digest", F.coalesce(is_new, F.lit(False)).alias("is_new"))
 
 
@@ -232,12 +234,12 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     Returns per digest used by a live file: size and references; equal to one batch ingest.
     """
     from chunkrank.operators import store as S
-    uploads = _uploads(spark, folder)
+    raw = _raw(spark, folder)
     base = scratch_path(spark, "incremental-store")
-    first = S.ingest(S.empty_store(spark), uploads.where(F.col("uploaded_at") < F.lit(STORE_CUTOFF)))
+    first = S.ingest(S.empty_store(spark), raw.where(F.col("uploaded_at") < F.lit(STORE_CUTOFF)))
     S.save_store(first, f"{base}/v1")
     saved = S.load_store(spark, f"{base}/v1")
-    merged = S.ingest(saved, uploads.where(F.col("uploaded_at") >= F.lit(STORE_CUTOFF)))
+    merged = S.ingest(saved, raw.where(F.col("uploaded_at") >= F.lit(STORE_CUTOFF)))
     S.save_store(merged, f"{base}/v2")
     final = S.load_store(spark, f"{base}/v2")
     refs = final.recipes.groupBy("digest").agg(F.count(F.lit(1)).alias("ref_count"))
@@ -247,11 +249,9 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def save_and_load_store(spark: SparkSession, folder: str) -> DataFrame:
     """Save the store after all uploads to a new folder, reload it, and compare table by table."""
     from chunkrank.operators import store as S
-    store = S.ingest(S.empty_store(spark), _uploads(spark, folder))
+    store = S.ingest(S.empty_store(spark), _raw(spark, folder))
     base = scratch_path(spark, "saved-store")
-    saved = {}
-    for name, df in store.tables().items():
-        saved[name] = df.checkpoint(eager=True)
+    saved = {name: df.checkpoint(eager=True) for name, df in store.tables().items()}
     store = S.Store(saved["catalog"], saved["recipes"], saved["unique_chunks"], saved["packs"])
     S.save_store(store, base)
     loaded = S.load_store(spark, base)
@@ -260,7 +260,7 @@ def save_and_load_store(spark: SparkSession, folder: str) -> DataFrame:
         raise AssertionError("a missing store must load as empty tables")
     rows = []
     for name, df in loaded.tables().items():
-        rows.append((name, df.count(), S.multiset_equal(df, S._conform(saved[name], S.TABLES[name]))))
+        rows.append((name, df.count(), S.multiset_equal(df, S.conform(saved[name], S.TABLES[name]))))
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType()),
                            T.StructField("content_hash_equal", T.BooleanType())])
     return spark.createDataFrame(rows, schema)
@@ -270,53 +270,48 @@ def _requested(requests: DataFrame, action: str) -> DataFrame:
     return requests.where(F.col("action") == action).select("path").distinct()
 
 
+def _restored(corpus: D.Uploads, files: DataFrame) -> DataFrame:
+    """``(path, content, size, content_md5)`` rebuilt from stored chunks for ``files(path, upload_id)``."""
+    recipes = corpus.chunks().join(files.select("upload_id"), "upload_id", "left_semi")
+    store = corpus.chunk_store().join(recipes.select("digest").distinct(), "digest", "left_semi")
+    rebuilt = D.restore(recipes.select("upload_id", "chunk_no", "digest"), store, key="upload_id")
+    content = F.coalesce(F.col("content"), F.lit(b"").cast("binary"))
+    return (files.join(rebuilt, "upload_id", "left").select("path", content.alias("content"))
+            .select("path", "content", F.length("content").cast("long").alias("size"),
+                    F.md5("content").alias("content_md5")))
+
+
 def restore_files(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild requested files byte for byte from recipes and stored chunks; misses are reported."""
-    valid = _valid(spark, folder)
+    corpus = _corpus(spark, folder)
     wanted = _requested(_requests(spark, folder), "download")
-    catalog = D.latest_versions(valid).select("path", "upload_id")
+    catalog = corpus.latest.select("path", "upload_id")
     base = scratch_path(spark, "restore")
     wanted.join(catalog, "path", "left_anti").write.parquet(f"{base}/not_stored")
-    return _restored(valid, catalog.join(wanted, "path", "left_semi"))
-
-
-def _restored(valid: DataFrame, files: DataFrame) -> DataFrame:
-    """``(path, content, size, content_md5)`` rebuilt from chunks for ``files(path, upload_id)``."""
-    uploads = valid.join(files.select("upload_id"), "upload_id", "left_semi")
-    chunks = D.chunk_files(uploads.select("upload_id", "content", "m", "q", "max_chunk"), with_data=True)
-    store = chunks.groupBy("digest").agg(F.first("data").alias("data"))
-    recipes = chunks.select("upload_id", "chunk_no", "digest")
-    rebuilt = D.restore(recipes, store, key="upload_id")
-    out = files.join(rebuilt, "upload_id", "left")
-    content = F.coalesce(F.col("content"), F.lit(b"").cast("binary"))
-    return out.select("path", content.alias("content")).select(
-        "path", "content", F.length("content").cast("long").alias("size"), F.md5("content").alias("content_md5"))
+    return _restored(corpus, catalog.join(wanted, "path", "left_semi"))
 
 
 def restore_identity_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every live file restored from its unique chunks and compared with its uploaded bytes."""
-    valid = _valid(spark, folder)
-    live = D.live_uploads(valid)
-    chunks = D.chunk_files(live.select("upload_id", "content", "m", "q", "max_chunk"), with_data=True)
-    unique = chunks.groupBy("digest").agg(F.first("data").alias("data"))
-    rebuilt = D.restore(chunks.select("upload_id", "chunk_no", "digest"), unique, key="upload_id")
-    base = live.select("path", "upload_id", F.length("content").cast("long").alias("size"),
-                       F.md5("content").alias("content_md5"))
-    restored_md5 = F.md5(F.coalesce(F.col("content"), F.lit(b"").cast("binary")))
-    return (base.join(rebuilt, "upload_id", "left")
-            .select("path", "upload_id", "size", "content_md5", restored_md5.alias("restored_md5"))
-            .withColumn("ok", F.col("content_md5") == F.col("restored_md5")))
+    corpus = _corpus(spark, folder)
+    live = corpus.live.select("path", "upload_id", "size", "content_md5")
+    restored = _restored(corpus, live.select("path", "upload_id")).select(
+        "path", F.col("content_md5").alias("restored_md5"))
+    return (live.join(restored, "path", "left")
+            .select("path", "upload_id", "size", "content_md5", "restored_md5")
+            .withColumn("ok", F.coalesce(F.col("content_md5") == F.col("restored_md5"), F.lit(False))))
 
 
 def write_restored_files(spark: SparkSession, folder: str) -> DataFrame:
     """Restored files written under an output folder by path; unsafe or colliding names are reported."""
     from chunkrank.sources import files as FS
-    valid = _valid(spark, folder)
+    corpus = _corpus(spark, folder)
     wanted = _requested(_requests(spark, folder), "download")
-    catalog = D.latest_versions(valid).select("path", "upload_id")
-    restored = _restored(valid, catalog.join(wanted, "path", "left_semi"))
+    catalog = corpus.latest.select("path", "upload_id")
+    restored = _restored(corpus, catalog.join(wanted, "path", "left_semi"))
     base = scratch_path(spark, "restored-files")
     accepted, rejected = FS.safe_names(restored)
+    accepted = accepted.checkpoint(eager=True)
     rejected.write.parquet(f"{base}/rejected")
     FS.write_files(accepted, f"{base}/files")
     back = FS.read_back(spark, f"{base}/files")
@@ -325,15 +320,15 @@ def write_restored_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def delete_files(spark: SparkSession, folder: str) -> DataFrame:
     """Remaining files after deleting requested paths, with chunks shared with other remaining files."""
-    valid = _valid(spark, folder)
+    corpus = _corpus(spark, folder)
     gone = _requested(_requests(spark, folder), "delete")
-    live = D.live_uploads(valid).join(gone, "path", "left_anti")
-    chunks = D.upload_chunks(live).checkpoint(eager=True)
-    users = chunks.groupBy("digest").agg(F.count_distinct("upload_id").alias("users"))
+    remaining = corpus.latest.select("path", "upload_id").join(gone, "path", "left_anti")
+    chunks = corpus.chunks().join(remaining, "upload_id").checkpoint(eager=True)
+    users = D.count_distinct_by(chunks, ["digest"], "upload_id", "users")
     per_file = (chunks.join(users, "digest").groupBy("upload_id")
                 .agg(F.count(F.lit(1)).cast("int").alias("n_chunks"),
                      F.sum(F.when(F.col("users") > 1, 1).otherwise(0)).cast("int").alias("shared_chunks")))
-    return (live.select("path", "upload_id").join(per_file, "upload_id", "left")
+    return (remaining.join(per_file, "upload_id", "left")
             .select("path", "upload_id", F.coalesce("n_chunks", F.lit(0)).alias("n_chunks"),
                     F.coalesce("shared_chunks", F.lit(0)).alias("shared_chunks")))
 
@@ -342,35 +337,36 @@ def delete_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_duplicate_files(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of live paths whose contents are byte-identical (same MD5)."""
-    live = D.live_uploads(_valid(spark, folder))
-    keyed = live.select("path", F.md5("content").alias("content_md5"), F.length("content").cast("long").alias("size"))
-    return (keyed.groupBy("content_md5")
+    live = _corpus(spark, folder).live.select("path", "content_md5", "size")
+    return (live.groupBy("content_md5")
             .agg(F.first("size").alias("size"), F.count(F.lit(1)).alias("n_paths"),
                  F.array_sort(F.collect_list("path")).alias("paths"))
             .where(F.col("n_paths") >= 2))
 
 
+def _digest_sets(spark: SparkSession, folder: str) -> DataFrame:
+    return _corpus(spark, folder).live_chunks().select("path", "digest").distinct()
+
+
 def near_duplicate_files(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of live files whose distinct-digest sets have Jaccard similarity at least 0.5 (exact)."""
     from chunkrank.operators import similarity as SIM
-    sets = _live_chunks(_valid(spark, folder)).select("path", "digest").distinct()
-    return SIM.similar_pairs(sets, 0.5)
+    return SIM.similar_pairs(_digest_sets(spark, folder), 0.5)
 
 
 def minhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate near-duplicate pairs by MinHash signatures with LSH banding."""
     from chunkrank.operators import similarity as SIM
-    sets = _live_chunks(_valid(spark, folder)).select("path", "digest").distinct()
-    return SIM.minhash_pairs(sets, threshold=0.5)
+    return SIM.minhash_pairs(_digest_sets(spark, folder), threshold=0.5)
 
 
 def path_version_savings(spark: SparkSession, folder: str) -> DataFrame:
     """For paths with several valid versions: bytes over all versions against their distinct chunks."""
-    valid = _valid(spark, folder)
-    versions = valid.groupBy("path").agg(F.count(F.lit(1)).alias("versions"),
-                                         F.sum(F.length("content")).cast("long").alias("logical_bytes"))
+    corpus = _corpus(spark, folder)
+    versions = corpus.valid.groupBy("path").agg(F.count(F.lit(1)).alias("versions"),
+                                                F.sum("size").cast("long").alias("logical_bytes"))
     multi = versions.where(F.col("versions") >= 2)
-    chunks = D.upload_chunks(valid.join(multi.select("path"), "path", "left_semi"))
+    chunks = corpus.with_meta(corpus.chunks()).join(multi.select("path"), "path", "left_semi")
     unique = (chunks.groupBy("path", "digest").agg(F.first("size").alias("size"))
               .groupBy("path").agg(F.sum("size").cast("long").alias("unique_bytes")))
     out = multi.join(unique, "path", "left").withColumn("unique_bytes", F.coalesce("unique_bytes", F.lit(0)))
@@ -380,13 +376,11 @@ def path_version_savings(spark: SparkSession, folder: str) -> DataFrame:
 
 def directory_storage_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Per top-level directory: live files, logical bytes and the unique bytes it owns."""
-    valid = _valid(spark, folder)
-    live = D.live_uploads(valid)
+    corpus = _corpus(spark, folder)
     directory = F.substring_index(F.col("path"), "/", 1)
-    files = (live.withColumn("directory", directory).groupBy("directory")
-             .agg(F.count(F.lit(1)).alias("files"), F.sum(F.length("content")).cast("long").alias("logical_bytes")))
-    chunks = D.upload_chunks(live)
-    owners = (chunks.groupBy("digest")
+    files = (corpus.live.withColumn("directory", directory).groupBy("directory")
+             .agg(F.count(F.lit(1)).alias("files"), F.sum("size").cast("long").alias("logical_bytes")))
+    owners = (corpus.live_chunks().groupBy("digest")
               .agg(F.min(F.struct("uploaded_at", "upload_id", "chunk_no", "path")).alias("o"),
                    F.first("size").alias("size"))
               .withColumn("directory", F.substring_index(F.col("o.path"), "/", 1))
@@ -396,28 +390,37 @@ def directory_storage_usage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_ratio_by_params(spark: SparkSession, folder: str) -> DataFrame:
-    """Deduplication every distinct valid parameter set would achieve over the live files."""
-    valid = _valid(spark, folder)
-    sets = valid.select("m", "q", "max_chunk").distinct()
+    """Deduplication every distinct valid parameter set would achieve over the live files.
+
+    The parameter sets are few and their number is checked; they travel to the
+    chunking tasks as a list.  Every valid scanned row is cut (no file bytes are
+    shuffled) and the chunks are then restricted to live uploads.
+    """
+    corpus = _corpus(spark, folder)
+    sets = corpus.valid.select("m", "q", "max_chunk").distinct()
     n_sets = sets.count()
-    live = D.live_uploads(valid).select("upload_id", "content")
-    parts = []
-    # Parameter sets are applied inside the chunking tasks in slices of bounded size.
-    ordered = [tuple(r) for r in sets.orderBy("m", "q", "max_chunk").collect()] if n_sets <= 4096 else None
-    if ordered is None:
-        raise ValueError(f"{n_sets} distinct parameter sets; at most 4096 are supported")
-    for i in range(0, len(ordered), 64):
-        parts.append(D.chunk_files(live, params=ordered[i:i + 64], emit_params=True))
-    chunks = parts[0]
+    if n_sets > MAX_PARAMETER_SETS:
+        raise ValueError(f"{n_sets} distinct parameter sets; at most {MAX_PARAMETER_SETS} are supported")
+    ordered = [tuple(r) for r in sets.orderBy("m", "q", "max_chunk").collect()]
+    rows = _raw(spark, folder).where(D.is_valid()).select("upload_id", "content")
+    live_ids = corpus.latest.select("upload_id")
+    parts = [D.chunk_files(rows, params=ordered[i:i + 64], emit_params=True) for i in range(0, len(ordered), 64)]
+    chunks = parts[0] if parts else None
     for p in parts[1:]:
         chunks = chunks.unionByName(p)
+    z = F.lit(0).cast("long")
+    if chunks is None:
+        return sets.select("m", "q", "max_chunk", *[z.alias(c) for c in
+                           ("chunks", "unique_chunks", "logical_bytes", "unique_bytes")],
+                           F.lit(None).cast("double").alias("ratio"))
+    chunks = (chunks.dropDuplicates(["upload_id", "m", "q", "max_chunk", "chunk_no"])
+              .join(live_ids, "upload_id", "left_semi"))
     per_digest = chunks.groupBy("m", "q", "max_chunk", "digest").agg(
         F.count(F.lit(1)).alias("c"), F.first("size").cast("long").alias("s"))
     totals = per_digest.groupBy("m", "q", "max_chunk").agg(
         F.sum("c").cast("long").alias("chunks"), F.count(F.lit(1)).alias("unique_chunks"),
         F.sum(F.col("c") * F.col("s")).cast("long").alias("logical_bytes"), F.sum("s").cast("long").alias("unique_bytes"))
     out = sets.join(totals, ["m", "q", "max_chunk"], "left")
-    z = F.lit(0).cast("long")
     return out.select("m", "q", "max_chunk", F.coalesce("chunks", z).alias("chunks"),
                       F.coalesce("unique_chunks", z).alias("unique_chunks"),
                       F.coalesce("logical_bytes", z).alias("logical_bytes"),
@@ -464,13 +467,13 @@ def pages_html_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------ command history
 
-def _history(valid: DataFrame, requests: DataFrame | None, chunks: DataFrame):
-    """Versions with intervals and sizes, and the per-digest occurrences of each version."""
+def _history(corpus: D.Uploads, requests: DataFrame | None, chunks: DataFrame):
+    """Versions with intervals, sizes and chunk counts, and the per-digest occurrences of each version."""
     from chunkrank.operators import replay as R
+    valid = corpus.valid
     timed = R.versions(R.commands(valid, requests))
     counts = chunks.groupBy("upload_id").agg(F.count(F.lit(1)).alias("n_chunks"))
-    sizes = valid.select("upload_id", F.length("content").cast("long").alias("size"))
-    timed = (timed.join(sizes, "upload_id").join(counts, "upload_id", "left")
+    timed = (timed.join(valid.select("upload_id", "size"), "upload_id").join(counts, "upload_id", "left")
              .withColumn("n_chunks", F.coalesce("n_chunks", F.lit(0)).cast("long")))
     occ = (chunks.groupBy("upload_id", "digest").agg(F.first("size").alias("size"))
            .join(timed.select("upload_id", "key", "next_key"), "upload_id"))
@@ -488,9 +491,9 @@ def _state_deltas(timed: DataFrame, occ: DataFrame) -> DataFrame:
 def dedup_upload_report(spark: SparkSession, folder: str) -> DataFrame:
     """Store totals just after each valid upload, in (uploaded_at, upload_id) order."""
     from chunkrank.operators import replay as R
-    valid = _valid(spark, folder)
-    chunks = D.chunk_files(valid.select("upload_id", "content", "m", "q", "max_chunk")).checkpoint(eager=True)
-    timed, occ = _history(valid, None, chunks)
+    corpus = _corpus(spark, folder)
+    chunks = corpus.chunks().checkpoint(eager=True)
+    timed, occ = _history(corpus, None, chunks)
     deltas = _state_deltas(timed, occ)
     cols = ["d_files", "d_lchunks", "d_lbytes", "d_chunks", "d_bytes"]
     totals = R.running_totals(deltas, "event_key", cols,
@@ -502,21 +505,23 @@ def dedup_upload_report(spark: SparkSession, folder: str) -> DataFrame:
                       D.ratio(F.col("d_lbytes"), F.col("d_bytes")).alias("ratio"))
 
 
+def _utc_day(micros) -> "F.Column":
+    """The UTC calendar day of a time in microseconds, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
+
+
 def daily_store_growth(spark: SparkSession, folder: str) -> DataFrame:
     """End-of-day live files, logical bytes and unique bytes for every UTC day of the history."""
-    uploads = _uploads(spark, folder)
-    valid = D.valid_uploads(uploads)
+    corpus = _corpus(spark, folder)
     requests = _requests(spark, folder)
-    chunks = D.chunk_files(valid.select("upload_id", "content", "m", "q", "max_chunk")).checkpoint(eager=True)
-    timed, occ = _history(valid, requests, chunks)
+    chunks = corpus.chunks().checkpoint(eager=True)
+    timed, occ = _history(corpus, requests, chunks)
     deltas = _state_deltas(timed, occ)
-    day = F.date_from_unix_date(F.floor(F.col("event_key.t") / F.lit(86_400_000_000)).cast("int"))
-    per_day = deltas.withColumn("day", day).groupBy("day").agg(
+    per_day = deltas.withColumn("day", _utc_day(F.col("event_key.t"))).groupBy("day").agg(
         F.sum("d_files").alias("f"), F.sum("d_lbytes").alias("lb"), F.sum("d_bytes").alias("ub"))
-    times = (uploads.select(F.col("uploaded_at").alias("at"))
+    times = (corpus.meta.select(F.col("uploaded_at").alias("at"))
              .unionByName(requests.select(F.col("requested_at").alias("at"))))
-    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("at") / F.lit(86_400_000_000)).cast("int"))
-    span = times.agg(F.min(utc_day).alias("lo"), F.max(utc_day).alias("hi"))
+    span = times.agg(F.min(_utc_day(F.unix_micros("at"))).alias("lo"), F.max(_utc_day(F.unix_micros("at"))).alias("hi"))
     days = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
     cum = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     joined = days.join(per_day, "day", "left")
@@ -541,6 +546,12 @@ def _latest_before(cmds: DataFrame) -> DataFrame:
     return TL.previous_max(tagged, ["path"], "k", "_v", "prev", "_b").drop("_v", "_b")
 
 
+def _quarantine(corpus: D.Uploads, requests: DataFrame, base: str) -> None:
+    (corpus.meta.where(F.col("reason").isNotNull()).select("upload_id", "path", "reason")
+     .write.parquet(f"{base}/quarantine_uploads"))
+    requests.where(~F.col("action").isin("download", "delete")).write.parquet(f"{base}/quarantine_requests")
+
+
 def dedup_command_replay_job(spark: SparkSession, folder: str) -> DataFrame:
     """Final live catalog after replaying valid uploads and deletes in command order.
 
@@ -550,19 +561,17 @@ def dedup_command_replay_job(spark: SparkSession, folder: str) -> DataFrame:
     """
     from chunkrank.operators import replay as R
     from chunkrank.operators import store as S
-    uploads = _uploads(spark, folder)
-    valid = D.valid_uploads(uploads)
+    raw = _raw(spark, folder)
+    corpus = D.Uploads(raw)
     requests = _requests(spark, folder)
     base = scratch_path(spark, "command-replay")
-    (uploads.withColumn("reason", D.rejection_reason()).where(F.col("reason").isNotNull())
-     .select("upload_id", "path", "reason").write.parquet(f"{base}/quarantine_uploads"))
-    requests.where(~F.col("action").isin("download", "delete")).write.parquet(f"{base}/quarantine_requests")
-    history = _latest_before(R.commands(valid, requests))
+    _quarantine(corpus, requests, base)
+    history = _latest_before(R.commands(corpus.valid, requests))
     unknown = history.where((F.col("kind") == "delete")
                             & (F.col("prev").isNull() | (F.col("prev.kind") != "upload")))
     unknown.select(F.col("id").alias("request_id"), "path").write.parquet(f"{base}/unknown_deletes")
-    live_ids = _final_live(valid, requests).select("upload_id")
-    store = S.ingest(S.empty_store(spark), uploads.join(live_ids, "upload_id", "left_semi"))
+    live_ids = _final_live(corpus.valid, requests).select("upload_id")
+    store = S.ingest(S.empty_store(spark), raw, keep=live_ids)
     S.save_store(store, f"{base}/store")
     return S.load_store(spark, f"{base}/store").catalog.select("path", "upload_id", "size", "n_chunks")
 
@@ -571,24 +580,19 @@ def dedup_download_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each download request answered with the file as stored at request time, restored from chunks."""
     from chunkrank.operators import replay as R
     from chunkrank.sources import files as FS
-    uploads = _uploads(spark, folder)
-    valid = D.valid_uploads(uploads)
+    corpus = _corpus(spark, folder)
     requests = _requests(spark, folder)
     base = scratch_path(spark, "download")
     requests.where(~F.col("action").isin("download", "delete")).write.parquet(f"{base}/quarantine_requests")
-    history = _latest_before(R.commands(valid, requests, actions=("delete", "download")))
+    history = _latest_before(R.commands(corpus.valid, requests, actions=("delete", "download")))
     downloads = history.where(F.col("kind") == "download")
     live = F.col("prev").isNotNull() & (F.col("prev.kind") == "upload")
     downloads.where(~live).select(F.col("id").alias("request_id"), "path").write.parquet(f"{base}/not_live")
     served = downloads.where(live).select(F.col("id").alias("request_id"), "path",
                                           F.col("prev.upload_id").alias("upload_id"))
-    needed = valid.join(served.select("upload_id").distinct(), "upload_id", "left_semi")
-    chunks = D.chunk_files(needed.select("upload_id", "content", "m", "q", "max_chunk"), with_data=True)
-    store = chunks.groupBy("digest").agg(F.first("data").alias("data"))
-    rebuilt = D.restore(chunks.select("upload_id", "chunk_no", "digest"), store, key="upload_id")
-    content = F.coalesce(F.col("content"), F.lit(b"").cast("binary"))
-    result = (served.join(rebuilt, "upload_id", "left")
-              .select("request_id", "path", content.alias("content"))
+    versions = served.select("upload_id").distinct().withColumn("path", F.col("upload_id").cast("string"))
+    restored = _restored(corpus, versions).select(F.col("path").cast("long").alias("upload_id"), "content")
+    result = (served.join(restored, "upload_id").select("request_id", "path", "content")
               .withColumn("size", F.length("content").cast("long"))).checkpoint(eager=True)
     accepted, rejected = FS.safe_names(result)
     rejected.write.parquet(f"{base}/rejected_names")
@@ -600,10 +604,9 @@ def dedup_download_job(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_delete_job(spark: SparkSession, folder: str) -> DataFrame:
     """Delete every requested path from the store of all uploads, then drop unused chunks."""
     from chunkrank.operators import store as S
-    uploads = _uploads(spark, folder)
     requests = _requests(spark, folder)
     base = scratch_path(spark, "delete")
-    store = S.ingest(S.empty_store(spark), uploads)
+    store = S.ingest(S.empty_store(spark), _raw(spark, folder))
     gone = requests.where(F.col("action") == "delete").select("path").distinct()
     gone.join(store.catalog.select("path"), "path", "left_anti").write.parquet(f"{base}/unknown_paths")
     after = S.delete_paths(store, gone)
@@ -625,11 +628,11 @@ def dedup_upload_job(spark: SparkSession, folder: str) -> DataFrame:
     not apply any upload again.
     """
     base = scratch_path(spark, "upload-job")
-    return run_upload_job(spark, _uploads(spark, folder), base)
+    return run_upload_job(spark, _raw(spark, folder), base)
 
 
 def run_upload_job(spark: SparkSession, uploads: DataFrame, base: str) -> DataFrame:
-    """Apply ``uploads`` (one row per upload_id) to a new store under ``base``; resumable."""
+    """Apply upload commands to a new store under ``base``; a rerun with the same ``base`` reuses the commit."""
     import uuid
 
     from pyspark.errors import AnalysisException
@@ -642,8 +645,9 @@ def run_upload_job(spark: SparkSession, uploads: DataFrame, base: str) -> DataFr
         done = []
     if done:
         return S.load_store(spark, done[-1]["location"]).catalog.select("path", "upload_id", "size", "n_chunks")
-    (uploads.withColumn("reason", D.rejection_reason()).where(F.col("reason").isNotNull())
-     .select("upload_id", "path", "reason").write.mode("overwrite").parquet(f"{base}/quarantine"))
+    corpus = D.Uploads(uploads)
+    (corpus.meta.where(F.col("reason").isNotNull()).select("upload_id", "path", "reason")
+     .write.mode("overwrite").parquet(f"{base}/quarantine"))
     store = S.ingest(S.empty_store(spark), uploads)
     location = f"{base}/store-{uuid.uuid4().hex}"
     S.save_store(store, location)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chunkrank.operators import graph as G
+from chunkrank.operators.dedup import count_distinct_by
 from chunkrank.operators import pagerank as PR
 from chunkrank.session import scratch_path
 from chunkrank.sources import edges as E
@@ -98,11 +99,10 @@ def unregistered_targets(spark: SparkSession, folder: str) -> DataFrame:
     records = (links.where(F.col("dst").isNotNull())
                .select("link_id", "src", "dst", "seen_at").dropDuplicates(["link_id"]))
     nodes = read_table(spark, folder, "web_nodes").select(F.col("node_id"))
-    missing = records.join(nodes, records["dst"] == nodes["node_id"], "left_anti")
-    return missing.groupBy(F.col("dst").alias("id")).agg(
-        F.count(F.lit(1)).alias("in_links"),
-        F.count_distinct("src").alias("linking_pages"),
-        F.min("seen_at").alias("first_seen"))
+    missing = records.join(nodes, records["dst"] == nodes["node_id"], "left_anti").withColumnRenamed("dst", "id")
+    counts = missing.groupBy("id").agg(F.count(F.lit(1)).alias("in_links"), F.min("seen_at").alias("first_seen"))
+    pages = count_distinct_by(missing, ["id"], "src", "linking_pages")
+    return counts.join(pages, "id").select("id", "in_links", "linking_pages", "first_seen")
 
 
 # ------------------------------------------------------------ round one

@@ -78,12 +78,13 @@ def link_records(web_links: DataFrame) -> DataFrame:
 def link_pairs(web_links: DataFrame) -> DataFrame:
     """Distinct ``(src, dst)`` pairs of link records with their multiplicity.
 
-    Counting distinct ``link_id`` per pair removes redeliveries and collapses
-    parallel links in one aggregation (one shuffle on the pair).
+    Distinct ``(src, dst, link_id)`` rows remove redeliveries; counting them
+    per pair collapses parallel links with map-side partial counts, so a pair
+    with very many parallel links does not meet in one task.
     """
-    return (web_links.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-            .groupBy("src", "dst")
-            .agg(F.count_distinct("link_id").alias("multiplicity")))
+    records = web_links.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    return (records.select("src", "dst", "link_id").distinct()
+            .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("multiplicity")))
 
 
 def edge_pairs(edges: DataFrame) -> DataFrame:
