@@ -228,15 +228,17 @@ class Uploads:
 
     def __init__(self, raw: DataFrame):
         self.raw = raw
+        self._chunks = None
 
     @cached_property
     def meta(self) -> DataFrame:
         """One row per upload_id: path, parameters, time, size, content MD5 and rejection reason."""
+        # Materialised once: every report derives validity, versions and sizes from it.
         return (self.raw.select("upload_id", "path", "m", "q", "max_chunk", "uploaded_at",
                                 F.length("content").cast("long").alias("size"),
                                 F.md5("content").alias("content_md5"),
                                 rejection_reason().alias("reason"))
-                .dropDuplicates(["upload_id"]))
+                .dropDuplicates(["upload_id"]).checkpoint(eager=True))
 
     @property
     def valid(self) -> DataFrame:
@@ -259,8 +261,16 @@ class Uploads:
                            with_data=with_data)
 
     def chunks(self, rows: DataFrame | None = None) -> DataFrame:
-        """``(upload_id, chunk_no, offset, size, digest)``: one row per chunk of every valid upload."""
-        return self.chunk_rows(rows=rows).dropDuplicates(["upload_id", "chunk_no"])
+        """``(upload_id, chunk_no, offset, size, digest)``: one row per chunk of every valid upload.
+
+        Materialised (checkpointed) once per table, since reports use the
+        chunk list several times and recomputing it would rerun the chunking.
+        """
+        if rows is not None:
+            return self.chunk_rows(rows=rows).dropDuplicates(["upload_id", "chunk_no"]).checkpoint(eager=True)
+        if self._chunks is None:
+            self._chunks = self.chunk_rows().dropDuplicates(["upload_id", "chunk_no"]).checkpoint(eager=True)
+        return self._chunks
 
     def chunk_store(self, rows: DataFrame | None = None) -> DataFrame:
         """``(digest, size, data)``: one copy of the bytes of every digest of valid uploads."""

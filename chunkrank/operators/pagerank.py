@@ -232,16 +232,12 @@ def isclose(a: float, b: float) -> bool:
     return math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-15)
 
 
-STATE_SCHEMA = T.StructType([
+INCOMING_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("out_degree", T.LongType()),
     T.StructField("salts", T.IntegerType()),
     T.StructField("jump", T.DoubleType()),
-    T.StructField("rank", T.DoubleType()),
-])
-PROGRESS_SCHEMA = T.StructType([
-    T.StructField("round", T.IntegerType()),
-    T.StructField("mass", T.DoubleType()),
+    T.StructField("incoming", T.DoubleType()),
 ])
 
 
@@ -256,13 +252,25 @@ def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None =
         return None
 
 
-class ResumableRanking:
-    """Ranking whose graph and every round's state are saved under ``state_dir``.
+def _committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` finished (its job commit wrote ``_SUCCESS``)."""
+    from pyspark.errors import AnalysisException
+    try:
+        spark.read.text(f"{path}/_SUCCESS").schema
+        return True
+    except AnalysisException:
+        return False
+
 
-    Layout: ``graph/vertices``, ``graph/links``, ``rounds/<k>`` (full vertex
-    state after round k) and ``progress`` (one row appended per finished
-    round, after its state is written).  A stopped job restarts from the last
-    round recorded in ``progress``; no finished round is computed again.
+class ResumableRanking:
+    """Ranking whose graph and every round are saved under ``state_dir``.
+
+    Layout: ``graph/vertices`` and ``graph/links`` (saved once) and
+    ``rounds/<k>``, the round's incoming-rank table.  The round's ranks follow
+    from it and its missing mass, so saving it is the round's only write; the
+    write's commit marker records that round k is done.  A stopped job
+    restarts after the last committed round; no finished round is computed
+    again.  Resume with the same jump probability.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str):
@@ -271,9 +279,7 @@ class ResumableRanking:
 
     def graph(self, pairs: DataFrame | None = None, hot_targets: int = DEFAULT_HOT_TARGETS) -> RankGraph:
         spark = self.spark
-        vertices = _read_or_none(spark, f"{self.dir}/graph/vertices")
-        links = _read_or_none(spark, f"{self.dir}/graph/links")
-        if vertices is None or links is None:
+        if not (_committed(spark, f"{self.dir}/graph/vertices") and _committed(spark, f"{self.dir}/graph/links")):
             if pairs is None:
                 raise FileNotFoundError(f"no saved graph under {self.dir}")
             built = build_rank_graph(pairs, hot_targets)
@@ -283,21 +289,24 @@ class ResumableRanking:
         checkpoint_root(spark)
         parts = _partitions(spark)
         with _fixed_partitioning(spark):
-            vertices = vertices.repartition(parts, "id").checkpoint(eager=True)
-            links = links.repartition(parts, "src", "salt").checkpoint(eager=True)
+            vertices = spark.read.parquet(f"{self.dir}/graph/vertices").repartition(parts, "id").checkpoint(eager=True)
+            links = (spark.read.parquet(f"{self.dir}/graph/links")
+                     .repartition(parts, "src", "salt").checkpoint(eager=True))
         return RankGraph(vertices=vertices, links=links, n=vertices.count())
 
     def last_round(self) -> int:
-        progress = _read_or_none(self.spark, f"{self.dir}/progress", PROGRESS_SCHEMA)
-        if progress is None:
-            return 0
-        value = progress.agg(F.max("round")).first()[0]
-        return int(value or 0)
+        k = 0
+        while _committed(self.spark, f"{self.dir}/rounds/{k + 1}"):
+            k += 1
+        return k
 
-    def state(self, graph: RankGraph, k: int) -> DataFrame:
+    def state(self, graph: RankGraph, k: int, alpha: float) -> DataFrame:
+        """Vertex state after round ``k`` (the starting state for k = 0)."""
         if k == 0:
             return uniform_jump(graph)
-        return self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.dir}/rounds/{k}")
+        inc = self.spark.read.schema(INCOMING_SCHEMA).parquet(f"{self.dir}/rounds/{k}")
+        mass = 1.0 - (inc.agg(F.sum("incoming")).first()[0] or 0.0)
+        return inc.select("id", "out_degree", "salts", "jump", _next_rank(alpha, mass).alias("rank"))
 
     def run(self, pairs: DataFrame | None, alpha: float, rounds: int, stop_after: int | None = None,
             hot_targets: int = DEFAULT_HOT_TARGETS) -> RankResult:
@@ -305,14 +314,12 @@ class ResumableRanking:
         _validate(alpha, rounds)
         graph = self.graph(pairs, hot_targets)
         start = self.last_round()
-        state = self.state(graph, start)
+        state = self.state(graph, start, alpha)
         target = rounds if stop_after is None else min(rounds, stop_after)
         for k in range(start + 1, target + 1):
-            new_state, _inc, mass = step(graph, state, alpha)
             path = f"{self.dir}/rounds/{k}"
-            new_state.select(*STATE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(path)
-            self.spark.createDataFrame([(k, mass)], PROGRESS_SCHEMA).coalesce(1) \
-                .write.mode("append").parquet(f"{self.dir}/progress")
-            state = self.spark.read.schema(STATE_SCHEMA).parquet(path)
+            with _fixed_partitioning(self.spark):
+                _incoming(graph, state).select(*INCOMING_SCHEMA.fieldNames()).write.mode("overwrite").parquet(path)
+            state = self.state(graph, k, alpha)
         done = max(start, target)
-        return RankResult(ranks=self.state(graph, done).select("id", "rank"), rounds=done)
+        return RankResult(ranks=state.select("id", "rank"), rounds=done)

@@ -191,7 +191,7 @@ def assign_packs(spark: SparkSession, folder: str) -> DataFrame:
 def pack_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Live references per pack; packs without any are reclaimable."""
     corpus = _corpus(spark, folder)
-    chunks = corpus.chunks().checkpoint(eager=True)
+    chunks = corpus.chunks()
     packs, new = _packs(corpus, chunks)
     live = chunks.join(corpus.latest.select("upload_id"), "upload_id", "left_semi")
     return P.pack_usage(packs, new, D.chunk_ref_counts(live))
@@ -200,7 +200,7 @@ def pack_usage(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Store totals after all uploads, with live packs and the deduplication ratio."""
     corpus = _corpus(spark, folder)
-    chunks = corpus.chunks().checkpoint(eager=True)
+    chunks = corpus.chunks()
     live = chunks.join(corpus.latest.select("upload_id"), "upload_id", "left_semi")
     totals = D.store_totals(_catalog(corpus, live), live)
     packs, new = _packs(corpus, chunks)
@@ -345,7 +345,8 @@ def exact_duplicate_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _digest_sets(spark: SparkSession, folder: str) -> DataFrame:
-    return _corpus(spark, folder).live_chunks().select("path", "digest").distinct()
+    """Distinct ``(path, digest)`` of live files, materialised for the several passes over it."""
+    return _corpus(spark, folder).live_chunks().select("path", "digest").distinct().checkpoint(eager=True)
 
 
 def near_duplicate_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -475,8 +476,9 @@ def _history(corpus: D.Uploads, requests: DataFrame | None, chunks: DataFrame):
     counts = chunks.groupBy("upload_id").agg(F.count(F.lit(1)).alias("n_chunks"))
     timed = (timed.join(valid.select("upload_id", "size"), "upload_id").join(counts, "upload_id", "left")
              .withColumn("n_chunks", F.coalesce("n_chunks", F.lit(0)).cast("long")))
+    timed = timed.checkpoint(eager=True)
     occ = (chunks.groupBy("upload_id", "digest").agg(F.first("size").alias("size"))
-           .join(timed.select("upload_id", "key", "next_key"), "upload_id"))
+           .join(timed.select("upload_id", "key", "next_key"), "upload_id")).checkpoint(eager=True)
     return timed, occ
 
 
@@ -492,7 +494,7 @@ def dedup_upload_report(spark: SparkSession, folder: str) -> DataFrame:
     """Store totals just after each valid upload, in (uploaded_at, upload_id) order."""
     from chunkrank.operators import replay as R
     corpus = _corpus(spark, folder)
-    chunks = corpus.chunks().checkpoint(eager=True)
+    chunks = corpus.chunks()
     timed, occ = _history(corpus, None, chunks)
     deltas = _state_deltas(timed, occ)
     cols = ["d_files", "d_lchunks", "d_lbytes", "d_chunks", "d_bytes"]
@@ -514,7 +516,7 @@ def daily_store_growth(spark: SparkSession, folder: str) -> DataFrame:
     """End-of-day live files, logical bytes and unique bytes for every UTC day of the history."""
     corpus = _corpus(spark, folder)
     requests = _requests(spark, folder)
-    chunks = corpus.chunks().checkpoint(eager=True)
+    chunks = corpus.chunks()
     timed, occ = _history(corpus, requests, chunks)
     deltas = _state_deltas(timed, occ)
     per_day = deltas.withColumn("day", _utc_day(F.col("event_key.t"))).groupBy("day").agg(

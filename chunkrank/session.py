@@ -20,11 +20,16 @@ ARROW_MAX_RECORDS_PER_BATCH = 256
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "chunkrank") -> SparkSession:
-    """A session configured the way the jobs in this package expect."""
+                  app_name: str = "chunkrank", driver_memory: str = "12g") -> SparkSession:
+    """A session configured the way the jobs in this package expect.
+
+    In local mode the driver JVM does all the work, so its heap is the memory
+    knob that matters.
+    """
     spark = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
