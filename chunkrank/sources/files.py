@@ -23,9 +23,27 @@ from chunkrank.session import local_path
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every file under ``path`` as ``(file_id, size, content)``; ``file_id`` is its path."""
+    """Every file under ``path`` as ``(file_id, size, content, modified_at)``; ``file_id`` is its path.
+
+    Spark's ``binaryFile`` source holds each file in one row (files up to 2 GiB)
+    and, like every Spark file source, skips zero-length files: an empty file
+    yields no row.
+    """
     raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return raw.select(F.col("path").alias("file_id"), F.col("length").alias("size"), "content")
+    return raw.select(F.col("path").alias("file_id"), F.col("length").alias("size"), "content",
+                      F.col("modificationTime").alias("modified_at"))
+
+
+def as_uploads(files: DataFrame, m: int, q: int, max_chunk: int) -> DataFrame:
+    """Turn ``read_files`` rows into upload commands for the store, with one parameter set.
+
+    The file's path is its store path, its modification time the upload time,
+    and the upload id a 64-bit hash of path and time.
+    """
+    return files.select(
+        F.xxhash64("file_id", "modified_at").alias("upload_id"), F.col("file_id").alias("path"), "content",
+        F.lit(m).cast("int").alias("m"), F.lit(q).cast("int").alias("q"),
+        F.lit(max_chunk).cast("int").alias("max_chunk"), F.col("modified_at").alias("uploaded_at"))
 
 
 def output_name() -> "F.Column":
