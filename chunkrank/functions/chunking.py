@@ -36,11 +36,18 @@ _INV_BASE = pow(BASE, -1, 1 << MODULUS_BITS)
 BLOCK_BYTES = 4 * 1024 * 1024
 
 
+_POWERS = np.empty(0, dtype=np.uint32)
+
+
 def _inverse_powers(count: int) -> np.ndarray:
-    powers = np.full(count, _INV_BASE, dtype=np.uint32)
-    if count:
+    """``257^-i mod 2^32`` for i < count, from a table grown on demand and reused across files."""
+    global _POWERS
+    if len(_POWERS) < count:
+        size = max(count, 1 << 16)
+        powers = np.full(size, _INV_BASE, dtype=np.uint32)
         powers[0] = 1
-    return np.cumprod(powers, dtype=np.uint32)
+        _POWERS = np.cumprod(powers, dtype=np.uint32)
+    return _POWERS[:count]
 
 
 def anchors(content: bytes, m: int, q: int) -> np.ndarray:
@@ -48,6 +55,7 @@ def anchors(content: bytes, m: int, q: int) -> np.ndarray:
     n = len(content)
     if n <= m:
         return np.empty(0, dtype=np.int64)
+    # Signed bytes, taken modulo 2^32 (two's complement wrap-around).
     data = np.frombuffer(content, dtype=np.int8)
     mask = np.uint32(q - 1)
     found = []
@@ -55,7 +63,7 @@ def anchors(content: bytes, m: int, q: int) -> np.ndarray:
     start = m
     while start < n:
         stop = min(n, start + BLOCK_BYTES)
-        window = data[start - m:stop].astype(np.int64).astype(np.uint32)
+        window = data[start - m:stop].astype(np.uint32)
         weighted = window * _inverse_powers(len(window))
         prefix = np.empty(len(window) + 1, dtype=np.uint32)
         prefix[0] = 0
@@ -65,7 +73,7 @@ def anchors(content: bytes, m: int, q: int) -> np.ndarray:
         hits = np.flatnonzero((diff & mask) == 0)
         found.append(hits.astype(np.int64) + start)
         start = stop
-    return np.concatenate(found) if found else np.empty(0, dtype=np.int64)
+    return np.concatenate(found) if len(found) > 1 else found[0]
 
 
 def cut_offsets(content: bytes, m: int, q: int, mx: int) -> list:
@@ -96,13 +104,15 @@ def valid_params(m, q, mx) -> bool:
 
 
 def _chunk_rows(content: bytes, m: int, q: int, mx: int, with_data: bool):
+    """``(starts, sizes, digests, pieces)`` of one file's chunks (pieces only with ``with_data``)."""
     starts = cut_offsets(content, m, q, mx)
-    n = len(content)
-    ends = starts[1:] + [n]
+    ends = starts[1:] + [len(content)]
     view = memoryview(content)
-    for no, (a, b) in enumerate(zip(starts, ends)):
-        piece = view[a:b]
-        yield no, a, b - a, hashlib.md5(piece).hexdigest(), (bytes(piece) if with_data else None)
+    md5 = hashlib.md5
+    digests = [md5(view[a:b]).hexdigest() for a, b in zip(starts, ends)]
+    sizes = [b - a for a, b in zip(starts, ends)]
+    pieces = [content[a:b] for a, b in zip(starts, ends)] if with_data else None
+    return starts, sizes, digests, pieces
 
 
 def chunk_batches(batches, id_names, with_data: bool, params=None, emit_params: bool = False):
@@ -115,32 +125,28 @@ def chunk_batches(batches, id_names, with_data: bool, params=None, emit_params:
     for batch in batches:
         cols = batch.to_pydict()
         ids = {k: [] for k in id_names}
-        out = {"chunk_no": [], "offset": [], "size": [], "digest": []}
-        if with_data:
-            out["data"] = []
-        if emit_params:
-            out.update({"m": [], "q": [], "max_chunk": []})
-        contents = cols["content"]
-        for r, content in enumerate(contents):
+        out = {"chunk_no": [], "offset": [], "size": [], "digest": [], "data": [], "m": [], "q": [], "max_chunk": []}
+        for r, content in enumerate(cols["content"]):
             if content is None:
                 continue
             sets = params if params is not None else [(cols["m"][r], cols["q"][r], cols["max_chunk"][r])]
             for (m, q, mx) in sets:
                 if not valid_params(m, q, mx):
                     continue
-                for no, off, size, digest, data in _chunk_rows(content, m, q, mx, with_data):
-                    for k in id_names:
-                        ids[k].append(cols[k][r])
-                    out["chunk_no"].append(no)
-                    out["offset"].append(off)
-                    out["size"].append(size)
-                    out["digest"].append(digest)
-                    if with_data:
-                        out["data"].append(data)
-                    if emit_params:
-                        out["m"].append(m)
-                        out["q"].append(q)
-                        out["max_chunk"].append(mx)
+                starts, sizes, digests, pieces = _chunk_rows(content, m, q, mx, with_data)
+                k = len(starts)
+                for name in id_names:
+                    ids[name].extend([cols[name][r]] * k)
+                out["chunk_no"].extend(range(k))
+                out["offset"].extend(starts)
+                out["size"].extend(sizes)
+                out["digest"].extend(digests)
+                if with_data:
+                    out["data"].extend(pieces)
+                if emit_params:
+                    out["m"].extend([m] * k)
+                    out["q"].extend([q] * k)
+                    out["max_chunk"].extend([mx] * k)
         arrays = {k: pa.array(v, type=batch.schema.field(k).type) for k, v in ids.items()}
         arrays["chunk_no"] = pa.array(out["chunk_no"], type=pa.int32())
         arrays["offset"] = pa.array(out["offset"], type=pa.int64())
@@ -149,9 +155,8 @@ def chunk_batches(batches, id_names, with_data: bool, params=None, emit_params:
         if with_data:
             arrays["data"] = pa.array(out["data"], type=pa.binary())
         if emit_params:
-            arrays["m"] = pa.array(out["m"], type=pa.int32())
-            arrays["q"] = pa.array(out["q"], type=pa.int32())
-            arrays["max_chunk"] = pa.array(out["max_chunk"], type=pa.int32())
+            for name in ("m", "q", "max_chunk"):
+                arrays[name] = pa.array(out[name], type=pa.int32())
         yield pa.RecordBatch.from_pydict(arrays)
 
 
