@@ -56,3 +56,22 @@ def live_pack_count(packs: DataFrame, new: DataFrame, live_digests: DataFrame) -
     """One row: packs holding the current pack row of at least one digest used by a live file."""
     current = current_packs(packs, new).join(live_digests.select("digest").distinct(), "digest", "left_semi")
     return current.select("upload_id", "pack_no").distinct().agg(F.count(F.lit(1)).alias("live_packs"))
+
+
+def compaction_plan(packs: DataFrame, new: DataFrame, live_digests: DataFrame) -> DataFrame:
+    """Per pack: stored bytes, bytes still live and dead bytes, most wasteful first in a report.
+
+    A pack row is live when its pack is the digest's current pack and a live
+    file uses the digest.  Packs are never compacted in place, so the dead
+    fraction says how much rewriting a pack would reclaim.
+    """
+    current = current_packs(packs, new).join(live_digests.select("digest").distinct(), "digest", "left_semi")
+    live_rows = packs.join(current.select("digest", "upload_id", "pack_no"), ["digest", "upload_id", "pack_no"],
+                           "left_semi")
+    live = live_rows.groupBy("upload_id", "pack_no").agg(F.sum("size").cast("long").alias("live_bytes"))
+    total = packs.groupBy("upload_id", "pack_no").agg(F.sum("size").cast("long").alias("bytes"))
+    out = total.join(live, ["upload_id", "pack_no"], "left").withColumn(
+        "live_bytes", F.coalesce("live_bytes", F.lit(0)).cast("long"))
+    dead = (F.col("bytes") - F.col("live_bytes")).cast("long")
+    return out.select("upload_id", "pack_no", "bytes", "live_bytes", dead.alias("dead_bytes"),
+                      (dead / F.col("bytes")).alias("dead_fraction"))

@@ -197,6 +197,15 @@ def pack_usage(spark: SparkSession, folder: str) -> DataFrame:
     return P.pack_usage(packs, new, D.chunk_ref_counts(live))
 
 
+def pack_compaction_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pack after all uploads: bytes stored, still live and dead, to choose packs worth rewriting."""
+    corpus = _corpus(spark, folder)
+    chunks = corpus.chunks()
+    packs, new = _packs(corpus, chunks)
+    live = chunks.join(corpus.latest.select("upload_id"), "upload_id", "left_semi")
+    return P.compaction_plan(packs, new, live)
+
+
 def dedup_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Store totals after all uploads, with live packs and the deduplication ratio."""
     corpus = _corpus(spark, folder)

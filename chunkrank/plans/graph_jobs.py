@@ -263,15 +263,32 @@ def host_rank_totals(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("pages"), F.sum("rank").alias("rank_total"), F.max("rank").alias("max_rank"))
 
 
-def host_graph_pagerank(spark: SparkSession, folder: str) -> DataFrame:
-    """PageRank of the host graph: each link between two registered hosts is a host edge."""
+def _host_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per link record whose two ends have registered hosts: ``(src, dst, h_src, h_dst)``."""
     records = E.link_records(_links(spark, folder))
     nodes = read_table(spark, folder, "web_nodes").where(F.col("host").isNotNull())
     src_host = nodes.select(F.col("node_id").alias("s_id"), F.col("host").alias("h_src"))
     dst_host = nodes.select(F.col("node_id").alias("d_id"), F.col("host").alias("h_dst"))
-    host_edges = (records.join(src_host, records["src"] == src_host["s_id"])
-                  .join(dst_host, records["dst"] == dst_host["d_id"])
-                  .select(F.col("h_src").alias("src"), F.col("h_dst").alias("dst")))
+    return (records.join(src_host, records["src"] == src_host["s_id"])
+            .join(dst_host, records["dst"] == dst_host["d_id"])
+            .select("src", "dst", "h_src", "h_dst"))
+
+
+def host_link_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Links between registered hosts: per (source host, target host) pair, links and linking pages.
+
+    Site-level link structure for crawl scheduling; same-host pairs are kept.
+    """
+    edges = _host_edges(spark, folder)
+    counts = edges.groupBy("h_src", "h_dst").agg(F.count(F.lit(1)).alias("links"))
+    pages = count_distinct_by(edges, ["h_src", "h_dst"], "src", "linking_pages")
+    return (counts.join(pages, ["h_src", "h_dst"])
+            .select(F.col("h_src").alias("src_host"), F.col("h_dst").alias("dst_host"), "links", "linking_pages"))
+
+
+def host_graph_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of the host graph: each link between two registered hosts is a host edge."""
+    host_edges = _host_edges(spark, folder).select(F.col("h_src").alias("src"), F.col("h_dst").alias("dst"))
     pairs = E.edge_pairs(host_edges)
     res = PR.run_rounds(PR.build_rank_graph(pairs), JUMP, ROUNDS)
     return res.ranks.select(F.col("id").alias("host"), "rank")

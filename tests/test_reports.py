@@ -277,3 +277,20 @@ def test_pages_host_rule(spark):
     df = spark.createDataFrame([(u,) for u in urls], "url string")
     assert [r.h for r in df.select(url_host().alias("h")).collect()] == \
         ["example.com", "h", "only", None, "", None]
+
+
+def test_pack_compaction_plan(spark, folder):
+    ups, _ = load(folder)
+    model, _ = replay(ups, [])
+    refs = {d for _, _, ch in model.live.values() for d, _ in ch}
+    current, total = {}, {}
+    for upload_id, d, pack_no, _, size in model.packs:
+        current[d] = (upload_id, pack_no)
+        total[(upload_id, pack_no)] = total.get((upload_id, pack_no), 0) + size
+    live = {k: 0 for k in total}
+    for upload_id, d, pack_no, _, size in model.packs:
+        if d in refs and current[d] == (upload_id, pack_no):
+            live[(upload_id, pack_no)] += size
+    got = {(r.upload_id, r.pack_no): (r.bytes, r.live_bytes, r.dead_bytes)
+           for r in DJ.pack_compaction_plan(spark, folder).collect()}
+    assert got == {k: (total[k], live[k], total[k] - live[k]) for k in total}
