@@ -33,11 +33,6 @@ ORDER = ["uploaded_at", "upload_id"]
 
 # ------------------------------------------------------------ commands
 
-def distinct_uploads(file_uploads: DataFrame) -> DataFrame:
-    """One row per upload_id (redelivered commands repeat the whole row)."""
-    return file_uploads.dropDuplicates(["upload_id"])
-
-
 def rejection_reason() -> Column:
     """The first rule an upload command breaks, or null for a storable command."""
     m, q, mx = F.col("m"), F.col("q"), F.col("max_chunk")
@@ -64,14 +59,6 @@ def latest_versions(valid: DataFrame) -> DataFrame:
                     F.col("latest.uploaded_at").alias("uploaded_at"), "versions"))
 
 
-def live_uploads(valid: DataFrame) -> DataFrame:
-    """The valid upload rows that are the current version of their path."""
-    latest = latest_versions(valid).select("upload_id")
-    return valid.join(latest, "upload_id", "left_semi")
-
-
-# ------------------------------------------------------------ chunking
-
 def _spread(df: DataFrame) -> DataFrame:
     """Give a small input (one Parquet file) enough partitions for the chunking tasks."""
     spark = df.sparkSession
@@ -131,27 +118,6 @@ def rolling_anchors(uploads: DataFrame) -> DataFrame:
     return src.mapInArrow(run, schema)
 
 
-def upload_chunks(uploads: DataFrame, with_data: bool = False) -> DataFrame:
-    """Chunks of valid uploads, with the upload's path and time attached."""
-    chunks = chunk_files(uploads.select("upload_id", "content", "m", "q", "max_chunk"), with_data=with_data)
-    meta = uploads.select("upload_id", "path", "uploaded_at")
-    return chunks.join(meta, "upload_id")
-
-
-# ------------------------------------------------------------ store tables
-
-def unique_chunks(chunks: DataFrame) -> DataFrame:
-    """One row per digest: size, bytes and first occurrence by (uploaded_at, upload_id, chunk_no)."""
-    first = F.min(F.struct("uploaded_at", "upload_id", "chunk_no")).alias("first")
-    agg = chunks.groupBy("digest").agg(first, F.count(F.lit(1)).alias("occurrences"))
-    owners = agg.select("digest", F.col("first.upload_id").alias("first_upload_id"),
-                        F.col("first.chunk_no").alias("first_chunk_no"), "occurrences")
-    data = chunks.select(F.col("upload_id").alias("first_upload_id"),
-                         F.col("chunk_no").alias("first_chunk_no"), "size", "data")
-    return (owners.join(data, ["first_upload_id", "first_chunk_no"])
-            .select("digest", "size", "data", "first_upload_id", "first_chunk_no", "occurrences"))
-
-
 def count_distinct_by(df: DataFrame, keys, col: str, alias: str) -> DataFrame:
     """``keys + [alias]``: distinct non-null values of ``col`` per key.
 

@@ -23,7 +23,6 @@ table), which cuts lineage and survives executor loss.
 
 from __future__ import annotations
 
-import math
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -228,10 +227,6 @@ def first_round_pieces(graph: RankGraph) -> DataFrame:
     return _incoming(graph, uniform_jump(graph)).select("id", "incoming")
 
 
-def isclose(a: float, b: float) -> bool:
-    return math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-15)
-
-
 INCOMING_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("out_degree", T.LongType()),

@@ -14,8 +14,6 @@ Input everywhere: ``sets(path, digest)`` with distinct rows.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,7 +77,3 @@ def minhash_pairs(sets: DataFrame, threshold: float = 0.5, num_hashes: int = 128
     verified = _verify(candidates, sets, _set_sizes(sets))
     return (verified.where(F.col("jaccard") >= F.lit(threshold))
             .select("path_a", "path_b", F.col("jaccard").alias("jaccard_estimate")))
-
-
-def band_probability(j: float, bands: int, rows: int) -> float:
-    return 1.0 - math.pow(1.0 - math.pow(j, rows), bands)

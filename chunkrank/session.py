@@ -8,7 +8,6 @@ fall back to a fresh local temporary folder, so that tests and laptops work.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -89,7 +88,3 @@ def arrow_batches_bounded(spark: SparkSession) -> None:
     if int(conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")) > ARROW_MAX_RECORDS_PER_BATCH:
         conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ARROW_MAX_RECORDS_PER_BATCH))
     conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_MAX_BYTES_PER_BATCH))
-
-
-def is_local_fs(path: str) -> bool:
-    return path.startswith("file:") or path.startswith("/") or "://" not in path and os.sep in path
