@@ -195,6 +195,7 @@ class Uploads:
     def __init__(self, raw: DataFrame):
         self.raw = raw
         self._chunks = None
+        self._store = None
 
     @cached_property
     def meta(self) -> DataFrame:
@@ -239,9 +240,19 @@ class Uploads:
         return self._chunks
 
     def chunk_store(self, rows: DataFrame | None = None) -> DataFrame:
-        """``(digest, size, data)``: one copy of the bytes of every digest of valid uploads."""
-        return (self.chunk_rows(with_data=True, rows=rows).groupBy("digest")
-                .agg(F.first("size").alias("size"), F.first("data").alias("data")))
+        """``(digest, size, data)``: one copy of the bytes of every digest of valid uploads.
+
+        Materialised once per table when it covers all uploads, since a
+        sequence of ingests draws on it repeatedly.
+        """
+        def build(src):
+            return (self.chunk_rows(with_data=True, rows=src).groupBy("digest")
+                    .agg(F.first("size").alias("size"), F.first("data").alias("data")))
+        if rows is not None:
+            return build(rows)
+        if self._store is None:
+            self._store = build(None).checkpoint(eager=True)
+        return self._store
 
     def with_meta(self, chunks: DataFrame) -> DataFrame:
         """Chunks with ``path`` and ``uploaded_at`` of their upload."""

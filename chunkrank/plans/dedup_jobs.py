@@ -567,8 +567,10 @@ def dedup_command_replay_job(spark: SparkSession, folder: str) -> DataFrame:
     """Final live catalog after replaying valid uploads and deletes in command order.
 
     Invalid uploads and requests with other actions are quarantined; deletes of
-    paths that were not live at that moment are reported; the final store
-    tables are written to a new folder.
+    paths that were not live at that moment are reported.  Commands apply in
+    weekly batches; the store is written and committed after each batch, and
+    unreferenced chunks are dropped as files are replaced or deleted, so a
+    stopped job resumes after its last committed batch.
     """
     from chunkrank.operators import replay as R
     from chunkrank.operators import store as S
@@ -581,10 +583,8 @@ def dedup_command_replay_job(spark: SparkSession, folder: str) -> DataFrame:
     unknown = history.where((F.col("kind") == "delete")
                             & (F.col("prev").isNull() | (F.col("prev.kind") != "upload")))
     unknown.select(F.col("id").alias("request_id"), "path").write.parquet(f"{base}/unknown_deletes")
-    live_ids = _final_live(corpus.valid, requests).select("upload_id")
-    store = S.ingest(S.empty_store(spark), raw, keep=live_ids)
-    S.save_store(store, f"{base}/store")
-    return S.load_store(spark, f"{base}/store").catalog.select("path", "upload_id", "size", "n_chunks")
+    store = S.replay_commands(spark, raw, requests, f"{base}/store")
+    return store.catalog.select("path", "upload_id", "size", "n_chunks")
 
 
 def dedup_download_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,3 +48,15 @@ def test_text_ranking_resumes(spark, mid_dir):
         spark, lines, scratch_path(spark, "test-text-fresh"), 0.15, 5).collect()}
     assert resumed.keys() == fresh.keys()
     assert all(abs(resumed[k] - fresh[k]) <= 1e-15 + 1e-12 * fresh[k] for k in fresh)
+
+
+def test_command_replay_resumes_after_a_stop(spark, odd_dir):
+    from chunkrank.operators import store as S
+    raw = read_table(spark, odd_dir, "file_uploads")
+    requests = read_table(spark, odd_dir, "file_requests").dropDuplicates(["request_id"])
+    base = scratch_path(spark, "test-replay-resume")
+    S.replay_commands(spark, raw, requests, base, stop_after=2)
+    resumed = S.replay_commands(spark, raw, requests, base)
+    whole = S.replay_commands(spark, raw, requests, scratch_path(spark, "test-replay-whole"))
+    assert sorted(tuple(r) for r in resumed.catalog.collect()) == sorted(tuple(r) for r in whole.catalog.collect())
+    assert sorted(r.digest for r in resumed.chunks.collect()) == sorted(r.digest for r in whole.chunks.collect())
