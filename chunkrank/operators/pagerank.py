@@ -49,6 +49,7 @@ class RankGraph:
     vertices: DataFrame
     links: DataFrame
     n: int
+    parts: int
 
 
 @dataclass
@@ -62,32 +63,47 @@ def _partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+# Rows of collapsed links per partition of the round plan (about 128 MB).
+ROWS_PER_PARTITION = 4_000_000
+
+
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """Partitions for a graph of ``rows`` collapsed links: enough for the cluster, bounded in size."""
+    return max(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_PARTITION))
+
+
 @contextmanager
-def _fixed_partitioning(spark: SparkSession):
+def _fixed_partitioning(spark: SparkSession, parts: int | None = None):
     """Plan without adaptive execution so checkpoints keep their hash partitioning.
 
     The round plan relies on the links staying partitioned by ``(src, salt)``
-    and the vertex state by ``id``; adaptive plans report an unknown
-    partitioning for checkpointed data, which would reshuffle the links every
-    round.  Hubs are salted explicitly, so nothing is lost.
+    and the vertex state by ``id`` in ``parts`` partitions; adaptive plans
+    report an unknown partitioning for checkpointed data, which would reshuffle
+    the links every round.  Hubs are salted explicitly, so nothing is lost.
+    Shuffles in the round use the graph's own partition count.
     """
-    key = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "false")
+    settings = {"spark.sql.adaptive.enabled": "false"}
+    if parts is not None:
+        settings["spark.sql.shuffle.partitions"] = str(parts)
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for k, v in before.items():
+            spark.conf.set(k, v)
 
 
 def build_rank_graph(pairs: DataFrame, hot_targets: int = DEFAULT_HOT_TARGETS) -> RankGraph:
     """Prepare a graph of collapsed pairs ``(src, dst, multiplicity)`` for ranking rounds."""
     spark = pairs.sparkSession
     checkpoint_root(spark)
-    parts = _partitions(spark)
+    pairs = pairs.checkpoint(eager=True)
+    parts = partitions_for(spark, pairs.count())
     degrees = vertex_degrees(pairs)
     salts = F.greatest(F.lit(1), F.ceil(F.col("n_targets") / F.lit(hot_targets))).cast("int")
-    with _fixed_partitioning(spark):
+    with _fixed_partitioning(spark, parts):
         vertices = (degrees.select("id", "out_degree", salts.alias("salts"))
                     .repartition(parts, "id").checkpoint(eager=True))
     n = vertices.count()
@@ -98,11 +114,11 @@ def build_rank_graph(pairs: DataFrame, hot_targets: int = DEFAULT_HOT_TARGETS) -
     nl = drop_self_loops(pairs)
     salt = F.when(F.col("hub_salts").isNull(), F.lit(0)).otherwise(
         F.pmod(F.xxhash64("dst"), F.col("hub_salts")).cast("int"))
-    with _fixed_partitioning(spark):
+    with _fixed_partitioning(spark, parts):
         links = (nl.join(F.broadcast(hubs), nl["src"] == hubs["hub"], "left")
                  .select("src", salt.alias("salt"), "dst", "multiplicity")
                  .repartition(parts, "src", "salt").checkpoint(eager=True))
-    return RankGraph(vertices=vertices, links=links, n=n)
+    return RankGraph(vertices=vertices, links=links, n=n, parts=parts)
 
 
 def uniform_jump(graph: RankGraph) -> DataFrame:
@@ -153,7 +169,7 @@ def _next_rank(alpha: float, mass: float) -> Column:
 
 def step(graph: RankGraph, state: DataFrame, alpha: float):
     """One round: returns ``(new_state, incoming_checkpoint, mass)``; new_state keeps ``prev_rank``."""
-    with _fixed_partitioning(state.sparkSession):
+    with _fixed_partitioning(state.sparkSession, graph.parts):
         inc = _incoming(graph, state).checkpoint(eager=True)
     total = inc.agg(F.sum("incoming")).first()[0] or 0.0
     mass = 1.0 - total
@@ -282,12 +298,12 @@ class ResumableRanking:
             built.links.write.mode("overwrite").parquet(f"{self.dir}/graph/links")
             return built
         checkpoint_root(spark)
-        parts = _partitions(spark)
-        with _fixed_partitioning(spark):
+        saved_links = spark.read.parquet(f"{self.dir}/graph/links")
+        parts = partitions_for(spark, saved_links.count())
+        with _fixed_partitioning(spark, parts):
             vertices = spark.read.parquet(f"{self.dir}/graph/vertices").repartition(parts, "id").checkpoint(eager=True)
-            links = (spark.read.parquet(f"{self.dir}/graph/links")
-                     .repartition(parts, "src", "salt").checkpoint(eager=True))
-        return RankGraph(vertices=vertices, links=links, n=vertices.count())
+            links = saved_links.repartition(parts, "src", "salt").checkpoint(eager=True)
+        return RankGraph(vertices=vertices, links=links, n=vertices.count(), parts=parts)
 
     def last_round(self) -> int:
         k = 0
@@ -313,7 +329,7 @@ class ResumableRanking:
         target = rounds if stop_after is None else min(rounds, stop_after)
         for k in range(start + 1, target + 1):
             path = f"{self.dir}/rounds/{k}"
-            with _fixed_partitioning(self.spark):
+            with _fixed_partitioning(self.spark, graph.parts):
                 _incoming(graph, state).select(*INCOMING_SCHEMA.fieldNames()).write.mode("overwrite").parquet(path)
             state = self.state(graph, k, alpha)
         done = max(start, target)

@@ -57,8 +57,8 @@ def monte_carlo_ranks(graph: RankGraph, alpha: float, walks_per_vertex: int = 12
     if not 0.0 < alpha <= 1.0:
         raise ValueError("random-walk ranking needs a jump probability in (0, 1]")
     spark = graph.vertices.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    with _fixed_partitioning(spark):
+    parts = graph.parts
+    with _fixed_partitioning(spark, parts):
         slots = edge_slots(graph).repartition(parts, "src", "slot").checkpoint(eager=True)
     state = graph.vertices.select(F.col("id").alias("at"), F.col("out_degree").alias("deg"),
                                   F.lit(walks_per_vertex).cast("long").alias("n")).checkpoint(eager=True)
@@ -77,7 +77,7 @@ def monte_carlo_ranks(graph: RankGraph, alpha: float, walks_per_vertex: int = 12
         moving = walkers.where(F.rand(seed * 1_000_003 + 2 * step) >= F.lit(alpha))
         picked = moving.select(F.col("at").alias("src"),
                                F.floor(F.rand(seed * 1_000_003 + 2 * step + 1) * F.col("deg")).cast("long").alias("slot"))
-        with _fixed_partitioning(spark):
+        with _fixed_partitioning(spark, parts):
             state = (picked.join(slots, ["src", "slot"])
                      .groupBy(F.col("dst").alias("at"), F.col("dst_degree").alias("deg"))
                      .agg(F.count(F.lit(1)).alias("n"))
