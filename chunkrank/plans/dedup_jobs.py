@@ -659,7 +659,7 @@ def run_upload_job(spark: SparkSession, uploads: DataFrame, base: str) -> DataFr
     corpus = D.Uploads(uploads)
     (corpus.meta.where(F.col("reason").isNotNull()).select("upload_id", "path", "reason")
      .write.mode("overwrite").parquet(f"{base}/quarantine"))
-    store = S.ingest(S.empty_store(spark), uploads)
+    store = S.ingest(S.empty_store(spark), corpus)
     location = f"{base}/store-{uuid.uuid4().hex}"
     S.save_store(store, location)
     saved = S.load_store(spark, location)
