@@ -454,8 +454,7 @@ def documents_chunk_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_host() -> "F.Column":
     """Host of ``url``: text between '://' and the next '/', ':' or end, lower-cased; null without '://'."""
-    after = F.substring_index(F.col("url"), "://", -1)
-    host = F.regexp_extract(after, r"^([^/:]*)", 1)
+    host = F.regexp_extract(F.col("url"), r"://([^/:]*)", 1)
     return F.when(F.instr(F.col("url"), "://") > 0, F.lower(host))
 
 

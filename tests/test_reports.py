@@ -273,10 +273,11 @@ def test_link_streams_match_batch(spark, odd_dir):
 
 def test_pages_host_rule(spark):
     from chunkrank.plans.dedup_jobs import url_host
-    urls = ["https://Example.COM/a", "http://h:8080/x", "ftp://only", "no-scheme/path", "https://", None]
+    urls = ["https://Example.COM/a", "http://h:8080/x", "ftp://only", "no-scheme/path", "https://", None,
+            "https://first.example/go?to=http://second.example/"]
     df = spark.createDataFrame([(u,) for u in urls], "url string")
     assert [r.h for r in df.select(url_host().alias("h")).collect()] == \
-        ["example.com", "h", "only", None, "", None]
+        ["example.com", "h", "only", None, "", None, "first.example"]
 
 
 def test_pack_compaction_plan(spark, folder):
