@@ -6,7 +6,7 @@ documents has changes one word, so the number of differing words never exceeds
 the size of the symmetric difference.  The wanted similarity bounds that size:
 within a band of set sizes at most ``k`` words differ, and with ``m = k + s``
 at least ``s`` are equal.  In any common order of words, two documents then
-share one of their first ``k + 1``; the order puts words of many shingles first,
+share one of the first words, one more than may differ; the order puts words of many shingles first,
 so that empty words and words of one common phrase are rarely looked at.
 
 Documents that share such a word form families.  Inside a family, parity bits
@@ -30,9 +30,8 @@ from chunkrank.llm.components import components
 from chunkrank.llm.shingles import U, mix, shingle_sets
 
 BLOCK_SHINGLES = 400_000
-SIZE_BANDS = [1, 2, 3]
-while SIZE_BANDS[-1] < 1 << 40:
-    SIZE_BANDS.append(SIZE_BANDS[-1] * 3 // 2)
+#: Up to so many rows of two or three short columns are sent to every task; more are joined by a shuffle.
+FEW_ROWS = 1_000_000
 
 
 def allowed_difference(sizes, percent: int):
@@ -55,16 +54,20 @@ def band_words(hashes: np.ndarray, bands: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def join_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which two sets share one if they are similar enough but not equal."""
-    out = []
-    own = int(np.searchsorted(SIZE_BANDS, len(hashes), "right")) - 1
-    for size_band in (own, own + 1):
-        if size_band > own and 100 * len(hashes) < percent * SIZE_BANDS[size_band]:
-            break  # no set of the next band is close enough in size
-        differ = allowed_difference(2 * (SIZE_BANDS[size_band + 1] - 1), percent)
+    """Keys of which two sets share one if they are similar enough but not equal.
+
+    Size bands double in width.  A set joins its own, and the next one if that
+    may hold a larger partner.
+    """
+    out, size = [], len(hashes)
+    largest = size * 100 // percent
+    for size_band in range(size.bit_length(), largest.bit_length() + 1):
+        limit = (1 << size_band) - 1
+        differ = allowed_difference(size + min(largest, limit), percent)
         if not differ:
             continue
-        bands = differ + 1 + differ // 5
+        most = allowed_difference(2 * limit, percent)
+        bands = most + 1 + most // 5
         words, counts = band_words(hashes, bands)
         first = np.lexsort((np.arange(bands), words, -counts))[:differ + 1]
         out.append(mix(words[first] + mix((first + (size_band << 40)).astype(U) + U(1))))
@@ -161,6 +164,11 @@ def family_links(members: DataFrame, words: int, percent: int) -> DataFrame:
     return dealt.groupBy("family", "left", "right").applyInArrow(run, "a binary, b binary")
 
 
+def few(rows: DataFrame) -> DataFrame:
+    """``rows`` marked to be sent to every task if they are few."""
+    return F.broadcast(rows) if rows.count() <= FEW_ROWS else rows.hint("shuffle_hash")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Every row of ``docs`` with the group of near-duplicates it belongs to.
 
@@ -177,13 +185,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sets = (rows.where("set_id is not null").groupBy("set_id")
             .agg(F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"),
                  F.first("n_shingles").alias("n_shingles")))
-    keyed = rows.join(sets.select("set_id", "row_key"), ["set_id", "row_key"], "left_semi")
     node = F.xxhash64("set_id")
-    families = cut_lineage(candidate_families(keyed.select(node.alias("node"), "keys")))
+    families = cut_lineage(candidate_families(rows.select(node.alias("node"), "keys")))
     members = cut_lineage(sets.withColumn("node", node).join(families, "node")
                           .select("set_id", "row_key", "n_shingles", F.col("component").alias("family")))
     with_text = (docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "text")
-                 .join(members.hint("shuffle_hash"), "row_key").dropDuplicates(["row_key"]))
+                 .join(few(members), "row_key").dropDuplicates(["row_key"]))
     groups = components(family_links(with_text, words, percent))
     named = cut_lineage(sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
                         .select("set_id", "first_id", F.coalesce("component", "set_id").alias("component")))
@@ -200,9 +207,14 @@ def keep_one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -
     Rows without any word link with nothing and stay.  Of rows that are equal in
     ``doc_id`` and ``text``, one stays.  All columns are kept as they are.
     """
-    found = near_duplicates(docs, words, percent).groupBy("group_id", "row_key").agg(F.min("doc_id").alias("doc_id"))
+    found = (near_duplicates(docs, words, percent).groupBy("group_id", "row_key")
+             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")))
     first = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("row_key"))).alias("first")
-    kept = (found.where("group_id is not null").groupBy("group_id").agg(first).select("first.row_key")
-            .union(found.where("group_id is null").select("row_key")))
+    kept = found.where("group_id is not null").groupBy("group_id").agg(first).select("group_id", "first.row_key", F.lit(True).alias("kept"))
+    found = cut_lineage(found.join(kept, ["group_id", "row_key"], "left")
+                        .select("row_key", "n", F.expr("kept is null and group_id is not null").alias("dropped")))
+    repeated = found.where("n > 1 and not dropped").select("row_key")
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
-    return rows.join(cut_lineage(kept).hint("shuffle_hash"), "row_key").dropDuplicates(["row_key"]).select("row.*")
+    once = rows.join(few(found.where("n > 1 or dropped").select("row_key")), "row_key", "left_anti")
+    again = rows.join(few(repeated), "row_key").dropDuplicates(["row_key"])
+    return once.select("row").union(again.select("row")).select("row.*")
