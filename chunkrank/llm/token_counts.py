@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chunkrank.llm.columns import texts
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
 VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 HIDDEN = [b for b in range(256) if b not in VISIBLE]
 #: Byte-level vocabularies write a byte as a visible character: itself, or else one from code point 256 on.
