@@ -23,7 +23,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +31,7 @@ from tokenizers import Tokenizer
 
 from chunkrank.llm.columns import texts
 from chunkrank.llm.token_counts import CACHED_WORDS, CachedWords, WordPieces, byte_characters
-from chunkrank.session import scratch_path
+from chunkrank.session import file_system, scratch_path
 
 HEAD = struct.Struct("<QI")
 KEY = struct.Struct("<qBB")
@@ -74,13 +73,6 @@ def read_record(stream) -> tuple[int | None, bytes]:
     return None if unnamed else doc_id, np.frombuffer(payload, f"<u{width}", offset=KEY.size).astype("<u4").tobytes()
 
 
-def file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system behind a path as Spark writes it, and the path there."""
-    if uri.startswith("file:") and not uri.startswith("file://"):
-        uri = "file://" + uri[len("file:"):]
-    return fs.FileSystem.from_uri(uri)
-
-
 def word_encoder(tokenizer: bytes, width: int) -> Callable[[str], bytes]:
     """A function that gives the ids of a word without white space, ``width`` bytes each."""
     library = Tokenizer.from_str(tokenizer.decode())
