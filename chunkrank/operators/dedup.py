@@ -162,13 +162,12 @@ def store_totals(catalog: DataFrame, recipes: DataFrame) -> DataFrame:
 def ratio(logical: Column, unique: Column) -> Column:
     """logical / unique rounded half up to 2 places, in exact integer arithmetic; null when unique is 0.
 
-    ``floor((200 * logical + unique) / (2 * unique)) / 100`` avoids the double
-    rounding of a decimal quotient.
+    ``floor((200 * logical + unique) / (2 * unique)) / 100``; the remainder is
+    taken off first, so that the decimal quotient is whole and never rounded.
     """
-    num = F.lit(200).cast("long") * logical.cast("long") + unique.cast("long")
-    den = F.lit(2).cast("long") * unique.cast("long")
-    return F.when(unique != 0, (num.cast("decimal(38,0)") / den.cast("decimal(38,0)")).cast("long").cast("double")
-                  / F.lit(100.0))
+    num = (F.lit(200).cast("long") * logical.cast("long") + unique.cast("long")).cast("decimal(38,0)")
+    den = (F.lit(2).cast("long") * unique.cast("long")).cast("decimal(38,0)")
+    return F.when(unique != 0, ((num - num % den) / den).cast("long").cast("double") / F.lit(100.0))
 
 
 def restore(recipes: DataFrame, chunk_store: DataFrame, key: str = "path") -> DataFrame:

@@ -34,8 +34,8 @@ from chunkrank.operators.graph import drop_self_loops, vertex_degrees
 from chunkrank.session import checkpoint_root
 
 DEFAULT_HOT_TARGETS = 50_000
-# Largest number of hub vertices whose salt counts are broadcast to the link scan.
-MAX_BROADCAST_HUBS = 2_000_000
+# A vertex is a hub from one in so many of all pairs on, so there are never more hubs than this.
+MOST_HUBS = 1_000_000
 
 RANK_SCHEMA = T.StructType([
     T.StructField("id", T.LongType(), False),
@@ -59,10 +59,6 @@ class RankResult:
     trace: list = field(default_factory=list)   # per round: round, missing_mass, rank_sum, max_rank, l1_change
 
 
-def _partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 # Rows of collapsed links per partition of the round plan (about 128 MB).
 ROWS_PER_PARTITION = 4_000_000
 
@@ -96,11 +92,17 @@ def _fixed_partitioning(spark: SparkSession, parts: int | None = None):
 
 
 def build_rank_graph(pairs: DataFrame, hot_targets: int = DEFAULT_HOT_TARGETS) -> RankGraph:
-    """Prepare a graph of collapsed pairs ``(src, dst, multiplicity)`` for ranking rounds."""
+    """Prepare a graph of collapsed pairs ``(src, dst, multiplicity)`` for ranking rounds.
+
+    Links of vertices with more than ``hot_targets`` targets are dealt out over
+    several partitions.  The threshold rises with the graph, which bounds the
+    number of such hubs; it decides where rows lie, not the result.
+    """
     spark = pairs.sparkSession
     checkpoint_root(spark)
     pairs = pairs.checkpoint(eager=True)
-    parts = partitions_for(spark, pairs.count())
+    n_pairs = pairs.count()
+    parts, hot_targets = partitions_for(spark, n_pairs), max(hot_targets, n_pairs // MOST_HUBS)
     degrees = vertex_degrees(pairs)
     salts = F.greatest(F.lit(1), F.ceil(F.col("n_targets") / F.lit(hot_targets))).cast("int")
     with _fixed_partitioning(spark, parts):
@@ -108,9 +110,6 @@ def build_rank_graph(pairs: DataFrame, hot_targets: int = DEFAULT_HOT_TARGETS) -
                     .repartition(parts, "id").checkpoint(eager=True))
     n = vertices.count()
     hubs = vertices.where(F.col("salts") > 1).select(F.col("id").alias("hub"), F.col("salts").alias("hub_salts"))
-    n_hubs = hubs.count()
-    if n_hubs > MAX_BROADCAST_HUBS:
-        raise ValueError(f"{n_hubs} vertices exceed {hot_targets} targets; raise hot_targets")
     nl = drop_self_loops(pairs)
     salt = F.when(F.col("hub_salts").isNull(), F.lit(0)).otherwise(
         F.pmod(F.xxhash64("dst"), F.col("hub_salts")).cast("int"))

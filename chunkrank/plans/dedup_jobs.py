@@ -27,7 +27,7 @@ from chunkrank.sources.tables import read_table
 # Uploads before this instant form the "existing store" in the incremental reports.
 STORE_CUTOFF = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
 # Largest number of distinct chunking parameter sets compared in one report.
-MAX_PARAMETER_SETS = 4096
+SETS_AT_ONCE = 64
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,14 +261,15 @@ def save_and_load_store(spark: SparkSession, folder: str) -> DataFrame:
     store = S.ingest(S.empty_store(spark), _raw(spark, folder))
     base = scratch_path(spark, "saved-store")
     saved = {name: df.checkpoint(eager=True) for name, df in store.tables().items()}
-    store = S.Store(saved["catalog"], saved["recipes"], saved["unique_chunks"], saved["packs"])
+    store = S.Store(*saved.values())
     S.save_store(store, base)
     loaded = S.load_store(spark, base)
     missing = S.load_store(spark, f"{base}-missing")
     if any(not df.isEmpty() for df in missing.tables().values()):
         raise AssertionError("a missing store must load as empty tables")
     rows = []
-    for name, df in loaded.tables().items():
+    for name in ("catalog", "recipes", "unique_chunks", "packs"):
+        df = loaded.tables()[name]
         rows.append((name, df.count(), S.multiset_equal(df, S.conform(saved[name], S.TABLES[name]))))
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType()),
                            T.StructField("content_hash_equal", T.BooleanType())])
@@ -322,8 +323,7 @@ def write_restored_files(spark: SparkSession, folder: str) -> DataFrame:
     accepted, rejected = FS.safe_names(restored)
     accepted = accepted.checkpoint(eager=True)
     rejected.write.parquet(f"{base}/rejected")
-    FS.write_files(accepted, f"{base}/files")
-    back = FS.read_back(spark, f"{base}/files")
+    back = FS.read_back(FS.write_files(accepted, f"{base}/files"), f"{base}/files")
     return accepted.select("path", "name").join(back, "name").select("path", "size", "content_md5")
 
 
@@ -402,40 +402,32 @@ def directory_storage_usage(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_ratio_by_params(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplication every distinct valid parameter set would achieve over the live files.
 
-    The parameter sets are few and their number is checked; they travel to the
-    chunking tasks as a list.  Every valid scanned row is cut (no file bytes are
-    shuffled) and the chunks are then restricted to live uploads.
+    Sets are taken ``SETS_AT_ONCE`` at a time, however many there are: a block
+    of them travels to the chunking tasks, and its totals are added to a table.
+    Valid scanned rows are cut where they are; no file bytes are shuffled.
     """
     corpus = _corpus(spark, folder)
-    sets = corpus.valid.select("m", "q", "max_chunk").distinct()
-    n_sets = sets.count()
-    if n_sets > MAX_PARAMETER_SETS:
-        raise ValueError(f"{n_sets} distinct parameter sets; at most {MAX_PARAMETER_SETS} are supported")
-    ordered = [tuple(r) for r in sets.orderBy("m", "q", "max_chunk").collect()]
+    sets = corpus.valid.select("m", "q", "max_chunk").distinct().orderBy("m", "q", "max_chunk").collect()
     rows = _raw(spark, folder).where(D.is_valid()).select("upload_id", "content")
     live_ids = corpus.latest.select("upload_id")
-    parts = [D.chunk_files(rows, params=ordered[i:i + 64], emit_params=True) for i in range(0, len(ordered), 64)]
-    chunks = parts[0] if parts else None
-    for p in parts[1:]:
-        chunks = chunks.unionByName(p)
-    z = F.lit(0).cast("long")
-    if chunks is None:
-        return sets.select("m", "q", "max_chunk", *[z.alias(c) for c in
-                           ("chunks", "unique_chunks", "logical_bytes", "unique_bytes")],
-                           F.lit(None).cast("double").alias("ratio"))
-    chunks = (chunks.dropDuplicates(["upload_id", "m", "q", "max_chunk", "chunk_no"])
-              .join(live_ids, "upload_id", "left_semi"))
-    per_digest = chunks.groupBy("m", "q", "max_chunk", "digest").agg(
-        F.count(F.lit(1)).alias("c"), F.first("size").cast("long").alias("s"))
-    totals = per_digest.groupBy("m", "q", "max_chunk").agg(
-        F.sum("c").cast("long").alias("chunks"), F.count(F.lit(1)).alias("unique_chunks"),
-        F.sum(F.col("c") * F.col("s")).cast("long").alias("logical_bytes"), F.sum("s").cast("long").alias("unique_bytes"))
-    out = sets.join(totals, ["m", "q", "max_chunk"], "left")
-    return out.select("m", "q", "max_chunk", F.coalesce("chunks", z).alias("chunks"),
-                      F.coalesce("unique_chunks", z).alias("unique_chunks"),
-                      F.coalesce("logical_bytes", z).alias("logical_bytes"),
-                      F.coalesce("unique_bytes", z).alias("unique_bytes"),
-                      D.ratio(F.coalesce("logical_bytes", z), F.coalesce("unique_bytes", z)).alias("ratio"))
+    schema = "m int, q int, max_chunk int, chunks long, unique_chunks long, logical_bytes long, unique_bytes long"
+    if not sets:
+        return spark.createDataFrame([], schema + ", ratio double")
+    totals = scratch_path(spark, "ratio-by-params")
+    for begin in range(0, len(sets), SETS_AT_ONCE):
+        block = [tuple(r) for r in sets[begin:begin + SETS_AT_ONCE]]
+        chunks = (D.chunk_files(rows, params=block, emit_params=True)
+                  .dropDuplicates(["upload_id", "m", "q", "max_chunk", "chunk_no"]).join(live_ids, "upload_id", "left_semi"))
+        per_digest = chunks.groupBy("m", "q", "max_chunk", "digest").agg(
+            F.count(F.lit(1)).alias("c"), F.first("size").cast("long").alias("s"))
+        found = per_digest.groupBy("m", "q", "max_chunk").agg(
+            F.sum("c").alias("chunks"), F.count(F.lit(1)).alias("unique_chunks"),
+            F.sum(F.col("c") * F.col("s")).alias("logical_bytes"), F.sum("s").alias("unique_bytes"))
+        block_sets = spark.createDataFrame(block, "m int, q int, max_chunk int")
+        (block_sets.join(found, ["m", "q", "max_chunk"], "left").na.fill(0)
+         .select(*[F.expr(f"CAST({c.split()[0]} AS {c.split()[1]}) AS {c.split()[0]}") for c in schema.split(", ")])
+         .write.mode("append").parquet(totals))
+    return spark.read.schema(schema).parquet(totals).withColumn("ratio", D.ratio(F.col("logical_bytes"), F.col("unique_bytes")))
 
 
 # ------------------------------------------------------------ corpora
@@ -604,10 +596,9 @@ def dedup_download_job(spark: SparkSession, folder: str) -> DataFrame:
     restored = _restored(corpus, versions).select(F.col("path").cast("long").alias("upload_id"), "content")
     result = (served.join(restored, "upload_id").select("request_id", "path", "content")
               .withColumn("size", F.length("content").cast("long"))).checkpoint(eager=True)
-    accepted, rejected = FS.safe_names(result)
+    accepted, rejected = FS.safe_names(result, folder="request_id")
     rejected.write.parquet(f"{base}/rejected_names")
-    FS.write_files(accepted.withColumn("name", F.concat_ws("/", F.col("request_id").cast("string"), "name")),
-                   f"{base}/files")
+    FS.write_files(accepted, f"{base}/files")
     return result
 
 
@@ -623,9 +614,12 @@ def dedup_delete_job(spark: SparkSession, folder: str) -> DataFrame:
     S.save_store(after, f"{base}/store")
     saved = S.load_store(spark, f"{base}/store")
     refs = saved.recipes.groupBy("digest").agg(F.count(F.lit(1)).alias("ref_count"))
-    # Packs whose chunks no remaining file uses are marked reclaimable.
-    pack_refs = saved.packs.join(refs, "digest", "left").groupBy("upload_id", "pack_no").agg(
-        F.sum(F.coalesce("ref_count", F.lit(0))).alias("ref_count"))
+    # Packs whose chunks no remaining file uses are marked reclaimable.  A chunk that was
+    # dropped and packed again counts for the pack that holds it now.
+    current = (saved.packs.groupBy("digest").agg(F.max(F.struct("uploaded_at", "upload_id", "pack_no")).alias("p"))
+               .join(refs, "digest").groupBy("p.upload_id", "p.pack_no").agg(F.sum("ref_count").alias("ref_count")))
+    pack_refs = (saved.packs.select("upload_id", "pack_no").distinct().join(current, ["upload_id", "pack_no"], "left")
+                 .withColumn("ref_count", F.coalesce("ref_count", F.lit(0))))
     pack_refs.withColumn("reclaimable", F.col("ref_count") == 0).write.parquet(f"{base}/pack_usage")
     return saved.chunks.join(refs, "digest").select("digest", "size", "ref_count")
 

@@ -13,6 +13,7 @@ included; self-loops are then dropped and parallel links each count.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -350,20 +351,25 @@ def pagerank_text_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_text_ranking(spark, lines, base, alpha=JUMP, rounds=5)
 
 
-def run_text_ranking(spark: SparkSession, lines: DataFrame, base: str, alpha: float, rounds: int) -> DataFrame:
+def run_text_ranking(spark: SparkSession, lines: DataFrame, base: str, alpha: float, rounds: int,
+                     threshold: float | None = None) -> DataFrame:
     """Rank an edge-list line table end to end, writing everything under ``base``.
 
     ``base/quarantine`` gets invalid lines, ``base/state`` the per-round state
     (a rerun with the same ``base`` resumes after the last finished round), and
-    ``base/ranks`` the ``id<TAB>rank`` text of vertices ranked above 1/N.
+    a new folder ``base/ranks-...`` the ``id<TAB>rank`` text of vertices ranked
+    above ``threshold`` (1/N unless given).  Folders with complete text are
+    listed in ``base/written``; one that a stop left half-written is not.
     """
     E.invalid_edge_lines(lines).write.mode("overwrite").parquet(f"{base}/quarantine")
     pairs = E.edge_pairs(E.parse_edge_lines(lines))
     ranking = PR.ResumableRanking(spark, f"{base}/state")
     res = ranking.run(pairs, alpha, rounds)
     n = ranking.graph().n
-    above = PR.ranks_above(res.ranks, 1.0 / n)
-    rank_io.write_ranks_text(above, f"{base}/ranks")
+    above = PR.ranks_above(res.ranks, 1.0 / n if threshold is None else threshold)
+    location = f"{base}/ranks-{uuid.uuid4().hex}"
+    rank_io.write_ranks_text(above, location)
+    spark.createDataFrame([(location,)], "location string").coalesce(1).write.mode("append").parquet(f"{base}/written")
     return above
 
 

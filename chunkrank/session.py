@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 # Arrow batches carry whole files' bytes into Python workers; keep them bounded.
@@ -71,15 +72,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/jobs/{name}-{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """The POSIX path behind a ``file:`` URI (or a plain path)."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        raise ValueError(f"{path!r} is not on a POSIX-mounted file system")
-    return path
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system behind a path or URI as Spark writes it, and the path there."""
+    if uri.startswith("file:") and not uri.startswith("file://"):
+        uri = "file://" + uri[len("file:"):]
+    return fs.FileSystem.from_uri(uri)
 
 
 def arrow_batches_bounded(spark: SparkSession) -> None:

@@ -1,25 +1,24 @@
 """File sources and sinks: binary files in, restored files out.
 
-Restored files are written by Spark tasks straight to a shared POSIX file
-system (a mount visible to every executor).  Each file is first written under
-a unique temporary name in its target folder and then atomically renamed, so a
-retried or speculative task can neither leave a partial file nor a duplicate:
-the last rename wins and every attempt writes the same bytes.
+Restored files are written by Spark tasks to any shared file system that Arrow
+can open by its URI.  Each file is first written elsewhere under a unique name
+and then moved, so a retried or speculative task can neither leave a partial
+file nor a duplicate: the last move wins and every attempt writes the same bytes.
 """
 
 from __future__ import annotations
 
-import os
+import hashlib
 import sys
 import uuid
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from chunkrank.session import local_path
+from chunkrank.session import file_system
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
@@ -52,9 +51,11 @@ def output_name() -> "F.Column":
     return F.array_join(segments, "/")
 
 
-def safe_names(files: DataFrame):
+def safe_names(files: DataFrame, folder: str | None = None):
     """Split ``files(path, ...)`` into ``(accepted with name, rejected with reason)``.
 
+    With ``folder``, each file goes into a folder named by that column.
+
     Rejected: absolute paths, paths with a ``..`` segment, empty names, and
     names that collide with another file's name or with a folder another file needs.
     """
@@ -64,6 +65,8 @@ def safe_names(files: DataFrame):
               .when(F.array_contains(segments, ".."), F.lit("parent_segment"))
               .when(F.col("name") == "", F.lit("empty_name")))
     named = named.withColumn("reason", unsafe)
+    if folder:
+        named = named.withColumn("name", F.concat_ws("/", F.col(folder).cast("string"), "name"))
     ok = named.where(F.col("reason").isNull())
     dup = ok.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("name")
     # Every folder a file needs: the prefixes of its name.
@@ -82,50 +85,54 @@ def safe_names(files: DataFrame):
     return accepted, rejected
 
 
-def _write_batches(batches, root):
-    for batch in batches:
-        cols = batch.to_pydict()
-        names, sizes = [], []
-        for name, content in zip(cols["name"], cols["content"]):
-            target = os.path.join(root, name)
-            folder = os.path.dirname(target)
-            os.makedirs(folder, exist_ok=True)
-            tmp = os.path.join(folder, f".{os.path.basename(target)}.{uuid.uuid4().hex}.tmp")
-            with open(tmp, "wb") as fh:
-                fh.write(content or b"")
-                fh.flush()
-                os.fsync(fh.fileno())
-            os.replace(tmp, target)
-            names.append(name)
-            sizes.append(len(content or b""))
-        yield pa.RecordBatch.from_pydict({"name": pa.array(names, pa.string()),
-                                          "size": pa.array(sizes, pa.int64())})
-
-
 def write_files(files: DataFrame, directory: str) -> DataFrame:
-    """Write ``files(name, content)`` under ``directory`` (created as needed); returns what was written."""
-    root = local_path(directory)
-    os.makedirs(root, exist_ok=True)
-    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("size", T.LongType())])
+    """Write ``files(name, content)`` under ``directory`` (created as needed); returns ``name`` and ``size`` of each.
 
-    def run(batches):
-        return _write_batches(batches, root)
-
-    written = files.select("name", "content").mapInArrow(run, schema).checkpoint(eager=True)
+    A file is written to a folder beside ``directory`` and then moved, so that a
+    task that is killed leaves no part of a file among the results.
+    """
+    unfinished = f"{directory.rstrip('/')}-unfinished-{uuid.uuid4().hex}"
+    system, parts = file_system(unfinished)
+    system.create_dir(parts, recursive=True)
+    system.create_dir(file_system(directory)[1], recursive=True)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = file_system(directory)
+        for batch in batches:
+            names, sizes = batch.column(0).to_pylist(), []
+            for name, content in zip(names, batch.column(1).to_pylist()):
+                target, part = f"{root}/{name}", f"{parts}/{uuid.uuid4().hex}"
+                system.create_dir(target.rpartition("/")[0], recursive=True)
+                with system.open_output_stream(part) as stream:
+                    stream.write(content or b"")
+                system.move(part, target)
+                sizes.append(len(content or b""))
+            yield pa.RecordBatch.from_pydict({"name": pa.array(names, pa.string()), "size": pa.array(sizes, pa.int64())})
+
+    written = files.select("name", "content").mapInArrow(run, "name string, size long").checkpoint(eager=True)
+    system.delete_dir(parts)
     return written
 
 
-def read_back(spark: SparkSession, directory: str) -> DataFrame:
-    """Files under ``directory`` as ``(name, size, content_md5)``; ``name`` is relative to it.
+def read_back(written: DataFrame, directory: str) -> DataFrame:
+    """The files that ``written(name)`` names under ``directory``, as ``(name, size, content_md5)``.
 
-    Temporary files (names starting with a dot) are skipped.
+    Files are opened by name, so empty ones and names that begin with a dot or
+    an underscore are read like any other.
     """
-    root = local_path(directory).rstrip("/")
-    raw = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-           .option("pathGlobFilter", "[!.]*").load(directory))
-    local = F.regexp_replace(F.col("path"), r"^file:(//)?", "")
-    name = F.substring(local, len(root) + 2, 1 << 30)
-    return raw.select(name.alias("name"), F.col("length").alias("size"), F.md5("content").alias("content_md5"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = file_system(directory)
+        for batch in batches:
+            names, sizes, digests = batch.column(0).to_pylist(), [], []
+            for name in names:
+                with system.open_input_stream(f"{root}/{name}") as stream:
+                    content = stream.read()
+                sizes.append(len(content))
+                digests.append(hashlib.md5(content).hexdigest())
+            yield pa.RecordBatch.from_pydict({"name": pa.array(names, pa.string()), "size": pa.array(sizes, pa.int64()),
+                                              "content_md5": pa.array(digests, pa.string())})
+
+    return written.select("name").mapInArrow(run, "name string, size long, content_md5 string")
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

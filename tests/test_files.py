@@ -56,8 +56,8 @@ def test_file_tree_round_trip_through_the_store(spark):
     files = S.restore_files(gone, gone.catalog.select("path"))
     accepted, rejected = FS.safe_names(files)
     assert rejected.count() == 0
-    FS.write_files(accepted, os.path.join(out, "files"))
-    back = {r.name: r.size for r in FS.read_back(spark, os.path.join(out, "files")).collect()}
+    written = FS.write_files(accepted, os.path.join(out, "files"))
+    back = {r.name: r.size for r in FS.read_back(written, os.path.join(out, "files")).collect()}
     assert sorted(back.values()) == sorted(len(c) for c in left.values())
 
 
@@ -72,3 +72,28 @@ def test_unsafe_names_are_rejected(spark):
     assert reasons["../etc/passwd"] == "parent_segment" and reasons["/abs/path"] == "absolute"
     assert reasons["ok/file"] == "collision" and reasons["./ok/file"] == "collision"
     assert reasons["dir"] == "collision"
+
+
+def test_every_written_file_is_returned(spark):
+    rows = [("./.hidden", b"x", 1), ("_folder/_file", b"yy", 2), ("empty", b"", 3), ("n" * 250, b"z", 4), ("empty", b"", 5)]
+    accepted, rejected = FS.safe_names(spark.createDataFrame(rows, "path string, content binary, request_id long"), folder="request_id")
+    out = tempfile.mkdtemp(prefix="chunkrank-names-")
+    back = FS.read_back(FS.write_files(accepted, f"{out}/files"), f"{out}/files").collect()
+    assert {r.name: r.size for r in back} == {"1/.hidden": 1, "2/_folder/_file": 2, "3/empty": 0, f"4/{'n' * 250}": 1, "5/empty": 0}
+    assert rejected.isEmpty() and os.listdir(out) == ["files"]
+
+
+def test_ratio_is_rounded_once(spark):
+    from pyspark.sql import functions as F
+
+    from chunkrank.operators.dedup import ratio
+    unique = 200_000_000_000
+    df = spark.createDataFrame([(unique * 1504999999995 // 10**12, unique), (3, 2), (1, 0)], "a long, b long")
+    assert [r[0] for r in df.select(ratio(F.col("a"), F.col("b"))).collect()] == [1.5, 1.5, None]
+
+
+def test_many_hubs_are_ranked(spark):
+    pairs = spark.createDataFrame([(a, b, 1) for a in range(12) for b in range(12) if a != b], "src long, dst long, multiplicity long")
+    graph = PR.build_rank_graph(pairs, hot_targets=2)
+    assert graph.vertices.where("salts > 1").count() == 12
+    assert all(abs(r.rank - 1 / 12) < 1e-12 for r in PR.run_rounds(graph, 0.15, 3).ranks.collect())

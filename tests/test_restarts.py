@@ -60,3 +60,44 @@ def test_command_replay_resumes_after_a_stop(spark, odd_dir):
     whole = S.replay_commands(spark, raw, requests, scratch_path(spark, "test-replay-whole"))
     assert sorted(tuple(r) for r in resumed.catalog.collect()) == sorted(tuple(r) for r in whole.catalog.collect())
     assert sorted(r.digest for r in resumed.chunks.collect()) == sorted(r.digest for r in whole.chunks.collect())
+
+
+def test_text_ranking_can_be_run_again_with_its_own_threshold(spark):
+    lines = spark.createDataFrame([("f", k, f"{k} {k % 3} 1") for k in range(1, 30)], "file_name string, line_no long, line string")
+    base = scratch_path(spark, "test-text-again")
+    first = sorted(tuple(r) for r in graph_jobs.run_text_ranking(spark, lines, base, 0.15, 3).collect())
+    assert sorted(tuple(r) for r in graph_jobs.run_text_ranking(spark, lines, base, 0.15, 3).collect()) == first
+    assert spark.read.parquet(f"{base}/written").count() == 2
+    assert graph_jobs.run_text_ranking(spark, lines, base, 0.15, 3, threshold=0.0).count() == 30
+
+
+def test_an_upload_is_applied_once_across_batches(spark):
+    import datetime as dt
+
+    from chunkrank.operators import store as S
+    from chunkrank.sources.tables import FILE_UPLOADS
+
+    def upload(k: int, path: str, content: bytes):
+        return spark.createDataFrame([(k, path, bytearray(content), 4, 4, 16, dt.datetime(2026, 3, 2, k))], FILE_UPLOADS)
+
+    def rows(store):
+        return {name: sorted(str(r) for r in df.collect()) for name, df in store.tables().items()}
+
+    first = upload(1, "a", b"some file content, long enough for chunks")
+    store = S.ingest(S.ingest(S.empty_store(spark), first), first)
+    assert store.catalog.count() == 1 and S.dedup_stats(store).first().files == 1
+    replaced = S.ingest(store, upload(2, "a", b"another content"))
+    assert rows(S.ingest(replaced, first)) == rows(replaced)
+    deleted = S.delete_paths(replaced, spark.createDataFrame([("a",)], "path string"))
+    assert rows(S.ingest(deleted, first)) == rows(deleted) and deleted.catalog.isEmpty()
+
+
+def test_a_store_that_was_not_saved_completely_is_refused(spark):
+    import pytest
+
+    from chunkrank.operators import store as S
+    path = scratch_path(spark, "test-half-saved")
+    assert S.load_store(spark, path).catalog.isEmpty()
+    S.empty_store(spark).catalog.write.parquet(f"{path}/catalog")
+    with pytest.raises(ValueError, match="not complete"):
+        S.load_store(spark, path)
