@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 U = np.uint64
 
 
