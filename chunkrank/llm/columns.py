@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from chunkrank.session import checkpoint_root
 
 
+#: Arrow copies of a batch exist in Spark and in each Python worker; small ones leave an executor's memory to the work itself.
+BATCH_BYTES = 8 << 20
+
+
+def map_batches(rows: DataFrame, function: Callable, schema) -> DataFrame:
+    """``rows.mapInArrow`` on batches of about ``BATCH_BYTES``, for texts of any length."""
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return rows.mapInArrow(function, schema)
+
+
 def texts(batch: pa.RecordBatch, name: str = "text") -> list[bytes | None]:
     """A string column as UTF-8 bytes."""
     return batch.column(batch.schema.get_field_index(name)).cast(pa.binary()).to_pylist()

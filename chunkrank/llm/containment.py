@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chunkrank.llm.columns import texts
+from chunkrank.llm.columns import map_batches, texts
 from chunkrank.llm.shingles import U, mix, shingle_runs, shingle_sets
 
 MISSED = 1e-7
@@ -146,8 +146,8 @@ def found_items(docs: DataFrame, names: list, index: ItemIndex, kind: str) -> Da
                  *(pa.array(v, pa.int64()) for v in found[2:])],
                 ["doc_id", "item", "n_shared", "n_shingles", "first_word"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, f"doc_id long, item {kind}, n_shared long, n_shingles long, first_word long")
+    return map_batches(
+        docs.select(F.col("doc_id").cast("long"), "text"), run, f"doc_id long, item {kind}, n_shared long, n_shingles long, first_word long")
 
 
 def without_items(docs: DataFrame, index: ItemIndex) -> DataFrame:
@@ -159,4 +159,4 @@ def without_items(docs: DataFrame, index: ItemIndex) -> DataFrame:
             hit = {row[0] for row in shared.value.search(texts(batch))}
             yield batch.filter(pa.array([i not in hit for i in range(len(batch))], pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return map_batches(docs, run, docs.schema)

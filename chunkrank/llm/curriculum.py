@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql import Window as W
 
-from chunkrank.llm.columns import cut_lineage, texts
+from chunkrank.llm.columns import cut_lineage, map_batches, texts
 
 #: Weights are given to sources in the order of their names, again and again.
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -107,7 +107,7 @@ def training_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, repeats:
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], sizes], ["row_key", "doc_id", "source", "size"])
 
     rows = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.col("doc_id").cast("long"), F.col("source").cast("string"), "text")
-    sized = cut_lineage(rows.mapInArrow(measure, "row_key long, doc_id long, source string, size long"))
+    sized = cut_lineage(map_batches(rows, measure, "row_key long, doc_id long, source string, size long"))
     targets = source_targets(sized, weights, repeats)
     buckets = sized.groupBy("source").agg(F.ceil(F.count("*") / BUCKET_ROWS).alias("buckets"))
     shares = targets.join(buckets, targets["source"].eqNullSafe(buckets["source"])).drop(buckets["source"])

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chunkrank.llm.columns import texts
+from chunkrank.llm.columns import map_batches, texts
 from chunkrank.llm.text_statistics import COUNTS, RATIOS, labelled_statistics, statistics
 
 TREES, TREE_ROWS, DEPTH = 128, 256, 12
@@ -128,7 +128,7 @@ def quality_verdicts(docs: DataFrame, forest: Forest) -> DataFrame:
                                              ["doc_id", *COUNTS, "base_failed", "kept", "path_length"])
 
     schema = ", ".join(["doc_id long", *(f"{c} long" for c in COUNTS), "base_failed boolean, kept boolean, path_length double"])
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), run, schema)
 
 
 def keep_good_documents(docs: DataFrame, forest: Forest) -> DataFrame:
@@ -138,4 +138,4 @@ def keep_good_documents(docs: DataFrame, forest: Forest) -> DataFrame:
         for batch in batches:
             yield batch.filter(pa.array(judged([statistics(t) for t in texts(batch)], forest)[1]))
 
-    return docs.mapInArrow(run, docs.schema)
+    return map_batches(docs, run, docs.schema)

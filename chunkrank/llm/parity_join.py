@@ -25,11 +25,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chunkrank.llm.columns import cut_lineage, texts
+from chunkrank.llm.columns import cut_lineage, map_batches, texts
 from chunkrank.llm.components import components
 from chunkrank.llm.shingles import U, mix, shingle_sets
 
 BLOCK_SHINGLES = 400_000
+#: Parity bits of all sets that a task compares, in words of 64.
+PARITY_WORDS = 4_000_000
 #: Up to so many rows of two or three short columns are sent to every task; more are joined by a shuffle.
 FEW_ROWS = 1_000_000
 
@@ -92,7 +94,7 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 ["row_key", "doc_id", "n_shingles", "set_id", "keys"])
 
     rows = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(run, "row_key long, doc_id long, n_shingles long, set_id binary, keys array<long>")
+    return map_batches(rows, run, "row_key long, doc_id long, n_shingles long, set_id binary, keys array<long>")
 
 
 def parity_bits(sets: list[np.ndarray], words: int) -> np.ndarray:
@@ -111,7 +113,7 @@ def linked_pairs(sets: list[np.ndarray], percent: int, sides: np.ndarray | None
     pairs from two sides are looked at.
     """
     sizes = np.array([len(s) for s in sets])
-    bits = parity_bits(sets, int(min(256, max(4, sizes.max() // 16))))
+    bits = parity_bits(sets, int(max(4, min(256, sizes.max() // 16, PARITY_WORDS // len(sets)))))
     root = np.arange(len(sets))
     out = []
     for i in range(1, len(sets)):

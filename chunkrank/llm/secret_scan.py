@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chunkrank.llm.columns import cut_lineage, texts
+from chunkrank.llm.columns import cut_lineage, map_batches, texts
 
 KINDS = ["assign", "access", "hex", "mixed"]
 HINTS = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
@@ -71,8 +71,8 @@ def secrets(docs: DataFrame, owner: str = "source", repository: str = "source",
     rows = docs.select(F.xxhash64("doc_id", "text", owner, repository).alias("row_key"), F.col("doc_id").cast("long"),
                        F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
                        F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("repository"), "text")
-    scanned = cut_lineage(rows.mapInArrow(run, "row_key long, doc_id long, owner string, repository string, "
-                                               "found array<struct<kind int, start long, end long, value long>>"))
+    scanned = cut_lineage(map_batches(rows, run, "row_key long, doc_id long, owner string, repository string, "
+                                             "found array<struct<kind int, start long, end long, value long>>"))
     spans = (scanned.where("size(found) > 0").dropDuplicates(["row_key"])
              .select("row_key", "owner", "repository", F.explode("found").alias("span")).select("*", "span.*").drop("span"))
     used = spans.select("value", "owner", "repository").distinct().groupBy("value")

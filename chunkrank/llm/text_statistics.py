@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chunkrank.llm.columns import texts
+from chunkrank.llm.columns import map_batches, texts
 
 SPACES = b"\t\n\v\f\r "
 SYMBOLS = b"#*$%&|<>"
@@ -63,7 +63,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
                 ["doc_id", *COUNTS, *RATIOS])
 
     schema = ", ".join(["doc_id long", *(f"{c} long" for c in COUNTS), *(f"{c} double" for c in RATIOS)])
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), run, schema)
 
 
 def labelled_statistics(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:

@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chunkrank.llm.columns import texts
+from chunkrank.llm.columns import map_batches, texts
 
 CACHED_WORDS = 200_000
 VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -158,5 +158,5 @@ def token_counts(docs: DataFrame, tokenizer: bytes, limit: int = 2048) -> DataFr
                 [batch.column(0), pa.array([len(t) for t in rows], pa.int64()), pa.array(tokens, pa.int64()),
                  pa.array([n > limit for n in tokens], pa.bool_())], ["doc_id", "n_bytes", "n_tokens", "over_limit"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_bytes long, n_tokens long, over_limit boolean")
+    return map_batches(
+        docs.select(F.col("doc_id").cast("long"), "text"), run, "doc_id long, n_bytes long, n_tokens long, over_limit boolean")

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 from tokenizers import Tokenizer
 
-from chunkrank.llm.columns import texts
+from chunkrank.llm.columns import map_batches, texts
 from chunkrank.llm.token_counts import CACHED_WORDS, CachedWords, WordPieces, byte_characters
 from chunkrank.session import file_system, scratch_path
 
@@ -145,7 +145,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: bytes, end_id: int =
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     rows = rows.repartitionByRange(shards or int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id")
-    rows.sortWithinPartitions("doc_id", "text").mapInArrow(run, INDEX).write.parquet(f"{folder}/index")
+    map_batches(rows.sortWithinPartitions("doc_id", "text"), run, INDEX).write.parquet(f"{folder}/index")
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,8 +183,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                     [pa.array(v, t) for v, t in zip(zip(*found), [*[pa.int64()] * 4, pa.binary()])],
                     ["doc_id", "start", "n_tokens", "ids_crc32", "ids"])
 
-    return index.select("file", "offset", "start").mapInArrow(
-        run, "doc_id long, start long, n_tokens long, ids_crc32 long, ids binary")
+    return map_batches(
+        index.select("file", "offset", "start"), run, "doc_id long, start long, n_tokens long, ids_crc32 long, ids binary")
 
 
 def token_records(docs: DataFrame, tokenizer: bytes, folder: str | None = None) -> DataFrame:
