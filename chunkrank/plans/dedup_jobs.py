@@ -399,6 +399,34 @@ def directory_storage_usage(spark: SparkSession, folder: str) -> DataFrame:
             .select("directory", "files", "logical_bytes", F.coalesce("owned_bytes", F.lit(0)).alias("owned_bytes")))
 
 
+def enclosing_folders(text: str) -> "F.Column":
+    """All folders that a path or folder in the column ``text`` lies in, outermost first; a folder ends with '/'."""
+    parts = f"split({text}, '/', -1)"
+    return F.expr(f"transform(slice({parts}, 1, size({parts}) - 1), (part, i) -> "
+                  f"concat(array_join(slice({parts}, 1, i + 1), '/'), '/'))")
+
+
+def folder_delete_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per folder at any depth: live files, their bytes, and the stored bytes that deleting it would free.
+
+    A chunk is freed with every folder that holds all of its users.  Those are
+    the folders that both the first and the last of its users' paths lie in, so
+    one aggregation over the chunks finds them, however many files share one.
+    """
+    corpus = _corpus(spark, folder)
+    users = (corpus.live_chunks().groupBy("digest")
+             .agg(F.min("path").alias("first"), F.max("path").alias("last"), F.first("size").alias("size")))
+    shared = F.filter(enclosing_folders("first"), lambda f: F.startswith("last", f))
+    freed = users.select(F.get(F.reverse(shared), 0).alias("inner"), F.lit(0).alias("files"),
+                         F.lit(0).alias("logical"), F.col("size").alias("freed"))
+    held = corpus.live.select(F.get(F.reverse(enclosing_folders("path")), 0).alias("inner"), F.lit(1).alias("files"),
+                              F.col("size").alias("logical"), F.lit(0).alias("freed"))
+    sums = [F.sum(c).cast("long").alias(c) for c in ("files", "logical", "freed")]
+    innermost = held.union(freed).where("inner IS NOT NULL").groupBy("inner").agg(*sums)
+    return (innermost.withColumn("folder", F.explode(enclosing_folders("inner"))).groupBy("folder").agg(*sums)
+            .select("folder", "files", F.col("logical").alias("logical_bytes"), F.col("freed").alias("freed_bytes")))
+
+
 def dedup_ratio_by_params(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplication every distinct valid parameter set would achieve over the live files.
 

@@ -373,6 +373,17 @@ def run_text_ranking(spark: SparkSession, lines: DataFrame, base: str, alpha: fl
     return above
 
 
+def rank_text_folder(spark: SparkSession, folder: str, alpha: float, rounds: int, threshold: float | None = None,
+                     base: str | None = None) -> DataFrame:
+    """Rank the graph in a folder of edge-list text files; returns the vertices ranked above ``threshold``.
+
+    Everything is written under ``base`` as in :func:`run_text_ranking`, by
+    default a new folder in the session's shared storage, never in ``folder``.
+    """
+    return run_text_ranking(spark, E.read_edge_lines(spark, folder), base or scratch_path(spark, "text-folder-ranking"),
+                            alpha, rounds, threshold)
+
+
 # ------------------------------------------------------------ link table
 
 def link_table_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,17 +52,20 @@ def invalid_edge_lines(lines: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "line"))
 
 
-def read_edge_list(spark: SparkSession, path: str) -> DataFrame:
-    """Read edge-list text files into ``(file_name, line, src, dst)`` rows.
+def read_edge_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of all text files below a folder: ``(file_name, line_no, line)``, with ``line_no`` null.
 
-    Lines are read with Spark's splittable text source, so a large dump is read
-    by many tasks.  Line numbers are not tracked for raw text (they would need a
-    full ordered pass per file); invalid lines are identified by file and text.
+    Spark splits large files, so many tasks read one dump.  Numbering its lines
+    would take a pass in order; a line is identified by its file and text.
     """
-    lines = (spark.read.text(path)
-             .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")))
-    parsed = with_parsed_edge(lines)
-    return parsed.where(~F.col("is_blank")).select("file_name", "line", "src", "dst")
+    return (spark.read.option("recursiveFileLookup", True).text(path)
+            .select(F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("long").alias("line_no"),
+                    F.col("value").alias("line")))
+
+
+def read_edge_list(spark: SparkSession, path: str) -> DataFrame:
+    """Read edge-list text files into ``(file_name, line, src, dst)`` rows, with null ids for invalid lines."""
+    return with_parsed_edge(read_edge_lines(spark, path)).where(~F.col("is_blank")).select("file_name", "line", "src", "dst")
 
 
 def link_records(web_links: DataFrame) -> DataFrame:

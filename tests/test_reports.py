@@ -129,6 +129,24 @@ def test_live_chunk_reports(spark, folder):
     assert got == usage
 
 
+def test_folder_delete_savings(spark, folder):
+    ups, _ = load(folder)
+    live = live_uploads(ups)
+    inside = {p: {p[:i + 1] for i, c in enumerate(p) if c == "/"} for p in live}
+    users, expected = {}, {f: [0, 0, 0] for folders in inside.values() for f in folders}
+    for path, u in live.items():
+        for f in inside[path]:
+            expected[f][0] += 1
+            expected[f][1] += len(u["content"])
+        for _, _, size, digest, _ in chunks_of(u):
+            users.setdefault(digest, (size, set()))[1].add(path)
+    for size, paths in users.values():
+        for f in set.intersection(*(inside[p] for p in paths)):
+            expected[f][2] += size
+    got = {r.folder: [r.files, r.logical_bytes, r.freed_bytes] for r in DJ.folder_delete_savings(spark, folder).collect()}
+    assert got == expected
+
+
 def test_path_version_savings(spark, folder):
     ups, _ = load(folder)
     by_path = {}

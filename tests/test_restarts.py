@@ -101,3 +101,54 @@ def test_a_store_that_was_not_saved_completely_is_refused(spark):
     S.empty_store(spark).catalog.write.parquet(f"{path}/catalog")
     with pytest.raises(ValueError, match="not complete"):
         S.load_store(spark, path)
+
+
+def test_an_upload_stream_goes_on_after_stops(spark, monkeypatch):
+    import datetime as dt
+
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    from chunkrank.operators import store as S
+    from chunkrank.plans.stream_jobs import ingest_upload_stream
+    from chunkrank.sources.tables import FILE_UPLOADS
+    rows = [(k, f"file {k % 4}", bytearray(b"%d and some text that files share" % (k // 3)), 4, 4 if k % 5 else 3, 16,
+             dt.datetime(2026, 3, 2, k)) for k in range(10)]
+    raw = spark.createDataFrame(rows + rows[:4], FILE_UPLOADS)
+    source, base = scratch_path(spark, "test-upload-files"), scratch_path(spark, "test-upload-stream")
+    raw.repartition(2).write.parquet(source)  # two batches; copies of a command may come in different ones
+    commit, stops = S.commit_store, ["before", "after"]
+
+    def stopping(store, base, batch):
+        stop = stops.pop(0) if stops else None
+        if stop == "before":
+            raise RuntimeError("stopped before the commit")
+        committed = commit(store, base, batch)
+        if stop == "after":
+            raise RuntimeError("stopped after the commit")
+        return committed
+
+    monkeypatch.setattr(S, "commit_store", stopping)
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException):
+            ingest_upload_stream(spark, source, base)
+    found, whole = ingest_upload_stream(spark, source, base), S.ingest(S.empty_store(spark), raw)
+    for name in ("catalog", "recipes", "unique_chunks", "applied"):
+        assert S.multiset_equal(found.tables()[name], S.conform(whole.tables()[name], S.TABLES[name])), name
+    rejected = [r.upload_id for r in spark.read.parquet(f"{base}/quarantine").collect()]
+    assert sorted(rejected) == sorted(r.upload_id for r in D.Uploads(raw).meta.where("reason IS NOT NULL").collect())
+
+
+def test_a_folder_of_text_files_is_ranked_as_its_lines(spark):
+    from pyspark.sql import functions as F
+    text = ["1 2 1\n2 3\r\n\n3 1 0.5\n", "4 1\rbad line\r4 4\n", "1 2 1"]
+    folder = scratch_path(spark, "test-text-folder")
+    for k, content in enumerate(text):
+        spark.createDataFrame([(content,)], "value string").coalesce(1).write.option("lineSep", "\n").text(f"{folder}/{k}")
+    lines = spark.createDataFrame([("f", k, line) for k, line in enumerate("\n".join(text).splitlines())],
+                                  "file_name string, line_no long, line string")
+    base = scratch_path(spark, "test-text-folder-ranks")
+    got = {r.id: r.rank for r in graph_jobs.rank_text_folder(spark, folder, 0.2, 4, 0.06, base).collect()}
+    want = graph_jobs.run_text_ranking(spark, lines, scratch_path(spark, "test-text-lines"), 0.2, 4, 0.0)
+    assert got == {r.id: r.rank for r in want.where(F.col("rank") > 0.06).collect()} and 4 not in got and len(got) == 3
+    assert spark.read.parquet(f"{base}/quarantine").select("line").collect() == [("bad line",)]
