@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chunkrank.llm import (curriculum, decontamination, isolation_rules, license_scan, page_text, parity_join, rule_classifier,
                            secret_scan, token_counts, token_records)
@@ -52,7 +53,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mix takes from every document, in the order of their first use."""
     mix = curriculum.training_mix(table(spark, folder, "documents"))
-    mix = mix.select("doc_id", "size", "source_size", "target", "taken", mix["positions"].getItem(0).alias("first_position"), "positions")
+    mix = mix.select("doc_id", "size", "source_size", "target", "taken", F.get("positions", F.lit(0)).alias("first_position"), "positions")
     return curriculum.by_position(mix, "first_position")
 
 

@@ -152,3 +152,11 @@ def test_page_text_leaves_furniture_out(spark):
     rows = [(k, None, h, "x") for k, h in enumerate([*pages, None, "", "<script>x", "plain\n text"])]
     found = [r.text for r in page_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()]
     assert found == [f"Title & more\n{prose(1, 60)} next\nShort."] * 3 + ["", "", "", "plain text"]
+
+
+def test_the_source_mix_names_documents_that_it_never_takes(spark, tmp_path):
+    from chunkrank.llm.queries import source_mix
+    rows = [(1, "some words of a text", "a"), (2, "", "a"), (3, None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert {r.doc_id: (r.taken, r.first_position is None) for r in source_mix(spark, str(tmp_path)).collect()} == {
+        1: (5, False), 2: (0, True), 3: (0, True)}
