@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql import Window as W
@@ -127,14 +127,19 @@ def training_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, repeats:
         run, "row_key long, doc_id long, source string, size long, source_size long, target double, taken long, positions array<double>")
 
 
-def by_position(rows: DataFrame, position: str) -> DataFrame:
-    """``rows`` in ranges of a position from 0 to 1, sorted; rows without one come last.
+def by_position(rows: DataFrame, position: str, others: Column | None = None) -> DataFrame:
+    """``rows`` in ranges of a position from 0 to 1, sorted.
 
-    Positions are spread evenly, so the ranges need no sampling pass.
+    Positions are spread evenly, so the ranges need no sampling pass.  Rows
+    without one come after all ranges, dealt out by the whole number ``others``;
+    it is left out where every row has a position.
     """
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    part = F.coalesce(F.least(F.floor(F.col(position) * parts), F.lit(parts - 1)), F.lit(parts - 1)).cast("int")
-    return rows.repartitionById(parts, part).sortWithinPartitions(F.col(position).asc_nulls_last())
+    part = F.least(F.floor(F.col(position) * parts), F.lit(parts - 1)).cast("int")
+    if others is None:
+        return rows.repartitionById(parts, part).sortWithinPartitions(position)
+    last = F.pmod(others, F.lit(parts)).cast("int") + parts
+    return rows.repartitionById(2 * parts, F.when(F.col(position).isNull(), last).otherwise(part)).sortWithinPartitions(position)
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:

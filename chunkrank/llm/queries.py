@@ -54,7 +54,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mix takes from every document, in the order of their first use."""
     mix = curriculum.training_mix(table(spark, folder, "documents"))
     mix = mix.select("doc_id", "size", "source_size", "target", "taken", F.get("positions", F.lit(0)).alias("first_position"), "positions")
-    return curriculum.by_position(mix, "first_position")
+    return curriculum.by_position(mix, "first_position", F.xxhash64("doc_id"))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
