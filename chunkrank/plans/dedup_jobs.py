@@ -483,9 +483,8 @@ def pages_html_dedup(spark: SparkSession, folder: str) -> DataFrame:
     pages = spark.read.parquet(f"{folder}/pages.parquet").select(
         "page_id", url_host().alias("host"), F.encode("html", "UTF-8").alias("content"))
     per_page = pages.select("page_id", "host", F.coalesce(F.length("content"), F.lit(0)).cast("long").alias("n"))
-    chunks = D.chunk_files(pages, id_cols=("page_id",), params=[(32, 128, 1024)])
-    hosts = pages.select("page_id", "host")
-    unique = (chunks.join(hosts, "page_id").groupBy("host", "digest").agg(F.first("size").cast("long").alias("s"))
+    chunks = D.chunk_files(pages, id_cols=("host",), params=[(32, 128, 1024)])
+    unique = (chunks.groupBy("host", "digest").agg(F.first("size").cast("long").alias("s"))
               .groupBy("host").agg(F.sum("s").cast("long").alias("unique_bytes")))
     base = per_page.groupBy("host").agg(F.count(F.lit(1)).alias("pages"), F.sum("n").cast("long").alias("logical_bytes"))
     # Pages without a host form one group; match it null-safely.

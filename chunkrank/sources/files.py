@@ -12,25 +12,47 @@ import hashlib
 import sys
 import uuid
 from collections.abc import Iterator
+from urllib.parse import urlsplit
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chunkrank.session import file_system
 
+#: How many bytes of files one task reads.
+TASK_BYTES = 128 << 20
+
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every file under ``path`` as ``(file_id, size, content, modified_at)``; ``file_id`` is its path.
+    """Every file under ``path`` as ``(file_id, size, content, modified_at)``; ``file_id`` is its URI.
 
-    Spark's ``binaryFile`` source holds each file in one row (files up to 2 GiB)
-    and, like every Spark file source, skips zero-length files: an empty file
-    yields no row.
+    Empty files and names that begin with a dot or an underscore, which Spark's
+    own file sources leave out, are files like any other.  Names and sizes are
+    listed once, and tasks read the contents, about ``TASK_BYTES`` each.
     """
-    raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return raw.select(F.col("path").alias("file_id"), F.col("length").alias("size"), "content",
-                      F.col("modificationTime").alias("modified_at"))
+    system, root = file_system(path)
+    uri = urlsplit(path)
+    prefix = "file:" if uri.scheme in ("", "file") else f"{uri.scheme}://{uri.netloc if root.startswith('/') else ''}"
+    found = [(f.path, f.size, f.mtime) for f in system.get_file_info(fs.FileSelector(root, recursive=True)) if f.is_file]
+    listed = spark.createDataFrame(pa.table({
+        "name": pa.array([f[0] for f in found], pa.string()), "size": pa.array([f[1] for f in found], pa.int64()),
+        "modified_at": pa.array([f[2] for f in found], pa.timestamp("us", "UTC"))}))
+    tasks = max(spark.sparkContext.defaultParallelism, sum(f[1] for f in found) // TASK_BYTES)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, _ = file_system(path)
+        for batch in batches:
+            for k, name in enumerate(batch.column("name").to_pylist()):
+                with system.open_input_stream(name) as stream:
+                    content = stream.read()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([prefix + name]), pa.array([len(content)], pa.int64()), pa.array([content], pa.binary()),
+                     batch.column("modified_at").slice(k, 1)], ["file_id", "size", "content", "modified_at"])
+
+    return listed.repartition(int(tasks), "name").mapInArrow(run, "file_id string, size long, content binary, modified_at timestamp")
 
 
 def as_uploads(files: DataFrame, m: int, q: int, max_chunk: int) -> DataFrame:

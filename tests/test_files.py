@@ -32,7 +32,7 @@ def test_file_tree_round_trip_through_the_store(spark):
     rng = random.Random(5)
     root = tempfile.mkdtemp(prefix="chunkrank-tree-")
     base = bytes(rng.randint(0, 255) for _ in range(20000))
-    contents = {"a/one.bin": base, "a/two.bin": base[:9000] + b"edit" + base[9000:], "b/empty": b"",
+    contents = {"a/one.bin": base, "a/two.bin": base[:9000] + b"edit" + base[9000:], "b/empty": b"", ".hidden": b"dot" * 50, "_parts/x": b"",
                 "b/ß-ü.txt": "ünïcödé text, cut anywhere ".encode() * 300}
     for name, data in contents.items():
         os.makedirs(os.path.dirname(os.path.join(root, name)), exist_ok=True)
@@ -42,15 +42,13 @@ def test_file_tree_round_trip_through_the_store(spark):
     store = S.ingest(S.empty_store(spark), uploads)
     paths = uploads.select("path")
     restored = {r.path: bytes(r.content) for r in S.restore_files(store, paths).collect()}
-    # Spark's file sources skip zero-length files, so the empty file is not read.
-    expected = {k: v for k, v in contents.items() if v}
-    assert {p.split(root, 1)[1].lstrip("/"): c for p, c in restored.items()} == expected
+    assert {p.split(root, 1)[1].lstrip("/"): c for p, c in restored.items()} == contents
     stats = S.dedup_stats(store).first()
-    assert stats.files == 3 and stats.logical_bytes == sum(len(c) for c in contents.values())
-    assert stats.unique_bytes < stats.logical_bytes and stats.live_packs == 3
+    assert stats.files == 6 and stats.logical_bytes == sum(len(c) for c in contents.values())
+    assert stats.unique_bytes < stats.logical_bytes and stats.live_packs == 4
     gone = S.delete_paths(store, spark.createDataFrame([(p,) for p in restored if p.endswith("one.bin")], "path string"))
     left = {r.path: bytes(r.content) for r in S.restore_files(gone, gone.catalog.select("path")).collect()}
-    assert len(left) == 2 and all(left[p] == restored[p] for p in left)
+    assert len(left) == 5 and all(left[p] == restored[p] for p in left)
     assert S.collect_garbage(gone).chunks.count() == gone.chunks.count()
     out = tempfile.mkdtemp(prefix="chunkrank-out-")
     files = S.restore_files(gone, gone.catalog.select("path"))
