@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql import Window as W
 
-from chunkrank.llm.columns import cut_lineage, map_batches, texts
+from chunkrank.llm.columns import cut_lineage, few, map_batches, texts
 
 #: Weights are given to sources in the order of their names, again and again.
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -111,7 +111,7 @@ def training_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, repeats:
     targets = source_targets(sized, weights, repeats)
     buckets = sized.groupBy("source").agg(F.ceil(F.count("*") / BUCKET_ROWS).alias("buckets"))
     shares = targets.join(buckets, targets["source"].eqNullSafe(buckets["source"])).drop(buckets["source"])
-    dealt = (sized.join(shares.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    dealt = (sized.join(few(shares.withColumnRenamed("source", "name")), F.col("source").eqNullSafe(F.col("name"))).drop("name")
              .withColumn("bucket", F.pmod(F.xxhash64("row_key"), F.col("buckets"))).drop("buckets"))
 
     def run(group: pa.Table) -> pa.Table:

@@ -25,15 +25,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chunkrank.llm.columns import cut_lineage, map_batches, texts
+from chunkrank.llm.columns import cut_lineage, few, map_batches, texts
 from chunkrank.llm.components import components
 from chunkrank.llm.shingles import U, mix, shingle_sets
 
 BLOCK_SHINGLES = 400_000
 #: Parity bits of all sets that a task compares, in words of 64.
 PARITY_WORDS = 4_000_000
-#: Up to so many rows of two or three short columns are sent to every task; more are joined by a shuffle.
-FEW_ROWS = 1_000_000
 
 
 def allowed_difference(sizes, percent: int):
@@ -166,11 +164,6 @@ def family_links(members: DataFrame, words: int, percent: int) -> DataFrame:
     return dealt.groupBy("family", "left", "right").applyInArrow(run, "a binary, b binary")
 
 
-def few(rows: DataFrame) -> DataFrame:
-    """``rows`` marked to be sent to every task if they are few."""
-    return F.broadcast(rows) if rows.count() <= FEW_ROWS else rows.hint("shuffle_hash")
-
-
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Every row of ``docs`` with the group of near-duplicates it belongs to.
 

@@ -10,6 +10,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 
@@ -160,3 +161,12 @@ def test_the_source_mix_names_documents_that_it_never_takes(spark, tmp_path):
     spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
     assert {r.doc_id: (r.taken, r.first_position is None) for r in source_mix(spark, str(tmp_path)).collect()} == {
         1: (5, False), 2: (0, True), 3: (0, True)}
+
+
+def test_rows_without_a_position_follow_in_many_partitions(spark):
+    rows = spark.range(400).selectExpr("id", "IF(id < 100, id / 100D, NULL) AS position")
+    found = curriculum.by_position(rows, "position", F.xxhash64("id")).withColumn("part", F.spark_partition_id()).collect()
+    placed = [r for r in found if r.position is not None]
+    assert len(found) == 400 and [r.id for r in placed] == list(range(100))
+    others = {r.part for r in found if r.position is None}
+    assert len(others) > 1 and min(others) > max(r.part for r in placed)
