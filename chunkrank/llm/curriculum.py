@@ -142,10 +142,16 @@ def by_position(rows: DataFrame, position: str, others: Column | None = None) ->
     return rows.repartitionById(2 * parts, F.when(F.col(position).isNull(), last).otherwise(part)).sortWithinPartitions(position)
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the mix in training order, repeated as often as they are taken, with all their columns."""
+def mixed_documents(docs: DataFrame, position: str | None = None) -> DataFrame:
+    """The documents of the mix in training order, repeated as often as they are taken, with all their columns.
+
+    ``position`` names a column to add for the training position, from 0 to 1; it
+    replaces one of the same name.
+    """
     keys = (T.StructType([T.StructField("row_key", T.LongType()), T.StructField("position", T.DoubleType())]))
     mix = training_mix(docs).select("row_key", F.explode("positions").alias("position"))
     mix = cut_lineage(mix.to(keys))
+    docs = docs.drop(position) if position else docs
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key")).dropDuplicates(["row_key"])
-    return by_position(rows.join(mix, "row_key"), "position").select("row.*")
+    ordered = by_position(rows.join(mix, "row_key"), "position")
+    return ordered.select("row.*", F.col("position").alias(position)) if position else ordered.select("row.*")

@@ -105,15 +105,16 @@ def cached_encoder(tokenizer: bytes, width: int) -> CachedWords:
     return _encoders[tokenizer, width]
 
 
-def write_records(docs: DataFrame, folder: str, tokenizer: bytes, end_id: int = 2, shards: int | None = None) -> None:
-    """Write every text's ids and ``end_id`` as records in ascending ``doc_id`` order, and the index beside them.
+def write_records(docs: DataFrame, folder: str, tokenizer: bytes, end_id: int = 2, shards: int | None = None,
+                  order: str = "doc_id") -> None:
+    """Write every text's ids and ``end_id`` as records in ascending order of a column, and the index beside them.
 
     Range-partitioned shards are sorted and written by their tasks into
     ``<folder>/records``; ``<folder>/index`` is committed by Spark and names only
     files of tasks that succeeded, so a task that ran twice does no harm.  Null
-    texts are written as empty, with the end id alone.  A null ``doc_id`` comes
-    first; equal ones are ordered by text.  ``shards`` is the session's number
-    of shuffle partitions unless given.
+    texts are written as empty, with the end id alone.  Nulls in the column
+    ``order`` come first; equal ones are ordered by ``doc_id`` and text.
+    ``shards`` is the session's number of shuffle partitions unless given.
     """
     spark = docs.sparkSession
     width = 2 if max(end_id, Tokenizer.from_str(tokenizer.decode()).get_vocab_size() - 1) < 1 << 16 else 4
@@ -143,9 +144,10 @@ def write_records(docs: DataFrame, folder: str, tokenizer: bytes, end_id: int =
         if stream is not None:
             stream.close()
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
-    rows = rows.repartitionByRange(shards or int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id")
-    map_batches(rows.sortWithinPartitions("doc_id", "text"), run, INDEX).write.parquet(f"{folder}/index")
+    rows = docs.withColumn("doc_id", F.col("doc_id").cast("long")).select(*dict.fromkeys(("doc_id", "text", order)))
+    rows = rows.repartitionByRange(shards or int(spark.conf.get("spark.sql.shuffle.partitions")), order)
+    rows = rows.sortWithinPartitions(*dict.fromkeys((order, "doc_id", "text"))).select("doc_id", "text")
+    map_batches(rows, run, INDEX).write.parquet(f"{folder}/index")
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,13 +189,13 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
         index.select("file", "offset", "start"), run, "doc_id long, start long, n_tokens long, ids_crc32 long, ids binary")
 
 
-def token_records(docs: DataFrame, tokenizer: bytes, folder: str | None = None) -> DataFrame:
-    """Write ``docs`` as records below ``folder`` and read them all back, without their ids.
+def token_records(docs: DataFrame, tokenizer: bytes, folder: str | None = None, order: str = "doc_id") -> DataFrame:
+    """Write ``docs`` as records below ``folder``, in the order of a column, and read them all back, without their ids.
 
     The folder must be new; by default one is made in the session's shared
     checkpoint folder.  Repeated rows are written each.  An empty table gives no
     rows.
     """
     folder = folder or scratch_path(docs.sparkSession, "token-records")
-    write_records(docs, folder, tokenizer)
+    write_records(docs, folder, tokenizer, order=order)
     return read_records(read_index(docs.sparkSession, folder), folder).drop("ids")

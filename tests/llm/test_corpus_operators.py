@@ -134,6 +134,16 @@ def test_mix_comes_near_its_targets(spark, odd):
     assert curriculum.training_mix(odd).count() == odd.count() and curriculum.training_mix(docs.limit(0)).count() == 0
 
 
+def test_records_of_the_mix_are_in_training_order(spark, tmp_path):
+    import corpus_pipeline
+    docs = spark.createDataFrame([(k, prose(k, 5 + k % 90), None, "abcd"[min(3, k % 7)], None, "", "", "") for k in range(300)], SCHEMA)
+    corpus_pipeline.mix_sources(spark, docs, "").write.parquet(f"{tmp_path}/mix")
+    expected = sorted((at, r.doc_id) for r in curriculum.training_mix(docs).collect() for at in r.positions)
+    records = corpus_pipeline.write_token_records(spark, spark.read.parquet(f"{tmp_path}/mix"), "").collect()
+    assert len(expected) > len(set(k for _, k in expected))
+    assert [r.doc_id for r in sorted(records, key=lambda r: r.start)] == [k for _, k in expected]
+
+
 def test_secrets_and_their_owners(spark, odd):
     # All credentials here are made up for the test.
     common, own = "Zk3mQ9xT7vLw2RbY8nHc4JdP", "Qw8eRt6yUi4oPa2sDf0gHj1kL"
