@@ -4,8 +4,8 @@ The standard library's parser reports a page as events.  They become lines, one
 for each block of text, with the number of tags met on the way.  Menus and other
 furniture have many tags for little text; articles have long lines with few.
 Ratios are smoothed along the page with a Gaussian, so that a short paragraph
-profits from its neighbours, and the regions above a threshold between the two
-clusters of ratios are kept whole.
+profits from its neighbours, and regions are kept whole unless they have less
+than half the ratio of the higher of two clusters: an article may have many parts.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ MARKS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?
                    r"gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|respond|search|share|"
                    r"sharing|sidebar|site-header|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
 SIGMA = 1.5
+#: Characters a tag from which a line is plain text; longer paragraphs are no better, and do not outshine short ones.
+PLAIN = 40
 
 
 class PageLines(HTMLParser):
@@ -96,14 +98,14 @@ def smoothed(ratios: np.ndarray) -> np.ndarray:
 
 
 def threshold(ratios: np.ndarray) -> float:
-    """The middle between the means of the low and the high cluster of ratios."""
+    """Half the mean of the high cluster of ratios, so that nothing is below where the clusters are not clearly apart."""
     cut = (ratios.min() + ratios.max()) / 2
     for _ in range(20):
         low, high = ratios[ratios < cut], ratios[ratios >= cut]
         if not len(low) or not len(high) or cut == (new := (low.mean() + high.mean()) / 2):
             break
         cut = new
-    return cut
+    return ratios[ratios >= cut].mean() / 2
 
 
 def main_text(html: str | None) -> str:
@@ -116,10 +118,11 @@ def main_text(html: str | None) -> str:
     if not lines:
         return ""
     regions = np.array([x[0] for x in lines])
-    ratios = smoothed(np.array([len(x[2]) / (1 + x[3]) for x in lines]))
-    best = {r: ratios[regions == r].max() for r in np.unique(regions)}
-    cut = threshold(np.array(list(best.values())))
-    return "\n".join(x[2] for x in lines if best[x[0]] >= cut)
+    chars = np.array([len(x[2]) for x in lines])
+    ratios = smoothed(np.minimum(chars / (1 + np.array([x[3] for x in lines])), PLAIN))
+    ratio = {r: np.average(ratios[regions == r], weights=chars[regions == r]) for r in np.unique(regions)}
+    cut = threshold(np.array(list(ratio.values())))
+    return "\n".join(x[2] for x in lines if ratio[x[0]] >= cut)
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

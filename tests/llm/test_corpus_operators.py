@@ -165,6 +165,14 @@ def test_page_text_leaves_furniture_out(spark):
     assert found == [f"Title & more\n{prose(1, 60)} next\nShort."] * 3 + ["", "", "", "plain text"]
 
 
+@pytest.mark.parametrize("tag", ["section", "div", "article"])
+def test_all_parts_of_an_article_are_its_text(tag):
+    parts = [[prose(10 * k + i, words) for i in range(3)] for k, words in enumerate((90, 40, 300, 25))]
+    html = "".join(f"<{tag}>{''.join(f'<p>{text}</p>' for text in part)}</{tag}>" for part in parts)
+    links = "".join(f"<li><a href='/{k}'>{prose(k, 2)}</a></li>" for k in range(9))
+    assert page_text.main_text(f"<body><div><ul>{links}</ul></div>{html}</body>") == "\n".join(sum(parts, []))
+
+
 def test_the_source_mix_names_documents_that_it_never_takes(spark, tmp_path):
     from chunkrank.llm.queries import source_mix
     rows = [(1, "some words of a text", "a"), (2, "", "a"), (3, None, None)]
