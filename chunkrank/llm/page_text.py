@@ -27,7 +27,7 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins
 FURNITURE = set("script style noscript template head title nav footer aside form button select textarea iframe object svg canvas "
                 "audio video dialog menu".split())
 CONTENT = {"article", "main"}
-REGIONS = {"div", "section", "td", "body"}
+REGIONS = CONTENT | {"div", "section", "td", "body"}
 #: Words in class, id and role that mark what is not part of an article.
 MARKS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|"
                    r"gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|respond|search|share|"
@@ -38,7 +38,7 @@ PLAIN = 40
 
 
 class PageLines(HTMLParser):
-    """Collects ``(region, in content, text, tags)`` for each block of text outside of page furniture."""
+    """Collects ``(region, text, tags)`` for each block of text outside of page furniture."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -51,8 +51,7 @@ class PageLines(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            _, region, content, _ = self.top()
-            self.lines.append((region, content, text, self.tags))
+            self.lines.append((self.top()[1], text, self.tags))
             self.tags = 0
         self.text = []
 
@@ -68,7 +67,7 @@ class PageLines(HTMLParser):
         marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         skipped = (skipped or tag in FURNITURE or tag == "header" and not content
                    or tag not in CONTENT and tag != "body" and bool(marks) and bool(MARKS.search(marks)))
-        if not content and (tag in CONTENT or tag in REGIONS):
+        if tag in REGIONS:
             self.regions += 1
             region = self.regions
         self.open.append((tag, region, content or tag in CONTENT, skipped))
@@ -114,15 +113,13 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_line()
-    lines = [x for x in page.lines if x[1]] or page.lines
-    if not lines:
+    if not page.lines:
         return ""
-    regions = np.array([x[0] for x in lines])
-    chars = np.array([len(x[2]) for x in lines])
-    ratios = smoothed(np.minimum(chars / (1 + np.array([x[3] for x in lines])), PLAIN))
+    regions, chars, tags = np.array([(region, len(text), tags) for region, text, tags in page.lines]).T
+    ratios = smoothed(np.minimum(chars / (1 + tags), PLAIN))
     ratio = {r: np.average(ratios[regions == r], weights=chars[regions == r]) for r in np.unique(regions)}
     cut = threshold(np.array(list(ratio.values())))
-    return "\n".join(x[2] for x in lines if ratio[x[0]] >= cut)
+    return "\n".join(text for region, text, _ in page.lines if ratio[region] >= cut)
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

@@ -173,6 +173,16 @@ def test_all_parts_of_an_article_are_its_text(tag):
     assert page_text.main_text(f"<body><div><ul>{links}</ul></div>{html}</body>") == "\n".join(sum(parts, []))
 
 
+@pytest.mark.parametrize("outer", ["body", "main"])
+def test_teasers_marked_as_articles_do_not_replace_the_main_text(outer):
+    text = [prose(k, 60 + 20 * k) for k in range(5)]
+    teasers = "".join(f"<article><h3><a href='/{k}'>{prose(k, 4)}</a></h3><p>{prose(k + 9, 8)} <a href='/{k}'>more</a></p></article>"
+                      for k in range(4))
+    article = f"<div>{''.join(f'<p>{t}</p>' for t in text)}</div>"
+    assert page_text.main_text(f"<{outer}>{article}{teasers}</{outer}>") == "\n".join(text)
+    assert page_text.main_text(f"<{outer}>{teasers}{article}</{outer}>") == "\n".join(text)
+
+
 def test_the_source_mix_names_documents_that_it_never_takes(spark, tmp_path):
     from chunkrank.llm.queries import source_mix
     rows = [(1, "some words of a text", "a"), (2, "", "a"), (3, None, None)]
