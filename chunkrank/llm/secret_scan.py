@@ -3,13 +3,14 @@
 A value that many owners have in their texts is an example out of some manual.
 One that a few owners have to themselves may be live.  Plain patterns find
 assignments, access keys and long hexadecimal strings, whoever has them.  Long
-strings of mixed letters and digits are reported only where few owners have them.
+strings that look random are reported only where few owners have them.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,11 +26,27 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 MIXED = re.compile(r"[A-Za-z0-9_-]{24,}")
 LONG_BYTES = re.compile(rb"[A-Za-z0-9_-]{20,}")
+#: Letter pairs that make up about 85 percent of those in words of European languages, and 22 percent of random ones.
+PAIRS = set("ab ac ad ag ai al am an ap ar as at au av ay be bl br ca ce ch ci ck cl co cr ct cu da de di do du ea ec ed ee ei el em en ep "
+            "er es et ev ex fe ff fi fo ge gh ha he hi ho ht ia ic id ie if ig il im in io ir is it iv ke la ld le li ll lo ly ma me mi mm "
+            "mo mp na nc nd ne ng ni no ns nt ol om on oo op or os ot ou ow pa pe pl po pr qu ra rd re ri ro rs rt sc se sh si so sp ss st "
+            "su ta te th ti to tr ts tt tu ul um un up ur us ut va ve vi wa we wh wi".split())
+#: Logarithms of how much likelier a pair is in words than in a random string.
+COMMON, RARE, LETTER_AND_DIGIT = 1.35, -1.65, -1.5
 
 
 def looks_random(value: str) -> bool:
-    """Whether a string has capitals, small letters and at least four digits, and few characters twice."""
-    return (sum(map(str.isdigit, value)) >= 4 and value.upper() != value != value.lower() and len(set(value)) >= len(value) // 2)
+    """Whether a string of any length has letters, varied characters, and pairs of them that are likelier by chance than in words."""
+    same = sum(n * (n - 1) for n in Counter(value).values()) / (len(value) * (len(value) - 1))  # how often two characters agree
+    if same > 1 / 8 or not any(map(str.isalpha, value)):
+        return False
+    small, wordlike = value.lower(), 0.0
+    for a, b in zip(small, small[1:]):
+        if a.isalpha() and b.isalpha():
+            wordlike += COMMON if a + b in PAIRS else RARE
+        elif a.isalpha() and b.isdigit() or a.isdigit() and b.isalpha():
+            wordlike += LETTER_AND_DIGIT
+    return wordlike < 0
 
 
 def secret_spans(text: bytes) -> list[tuple[int, int, int, int]]:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import io
+import random
+import string
 import struct
 import sys
 import zlib
@@ -155,6 +157,22 @@ def test_secrets_and_their_owners(spark, odd):
     assert all(r.spans == "" for r in secret_scan.secrets(odd).collect()) and secret_scan.secrets(odd).count() == odd.count()
 
 
+@pytest.mark.parametrize("alphabet", [string.ascii_letters + string.digits + "_-", string.ascii_letters, string.ascii_lowercase + string.digits,
+                                      string.ascii_uppercase + string.digits])
+def test_random_strings_of_any_length_may_be_secrets(alphabet):
+    # All keys here are made up for the test.
+    r = random.Random(1)
+    for length in (24, 32, 40, 130, 600):
+        keys = ["".join(r.choices(alphabet, k=length)) for _ in range(500)]
+        assert sum(map(secret_scan.looks_random, keys)) >= 498
+
+
+@pytest.mark.parametrize("name", ["-" * 30, "1234567890" * 3, "how-to-write-a-long-title-in-2024", "MAX_RESPONSE_BUFFER_SIZE_IN_BYTES",
+                                  "AbstractTransactionManagerFactory", "donaudampfschifffahrtsgesellschaft", "chapter-12-section-34-page-567"])
+def test_long_names_are_no_secrets(name):
+    assert not secret_scan.looks_random(name)
+
+
 def test_page_text_leaves_furniture_out(spark):
     article = f"<h1>Title &amp; more</h1><p>{prose(1, 60)}<br>next</p><p>Short.</p>"
     pages = [f"<body><header>Site</header><nav><a>x</a></nav><div class='cookie-notice'>{prose(2, 9)}</div><{tag}>{article}"
