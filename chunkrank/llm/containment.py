@@ -5,15 +5,19 @@ document is covered by overlapping windows of about that size, so that a text
 inside it makes up a good part of one window however long the document is.  From
 that lowest similarity follows how many MinHash bands are needed to miss a text
 no more often than ``MISSED``.  What the bands retrieve is then compared shingle
-by shingle with the whole document.
+by shingle with the whole document.  Punctuation only separates words, so a text
+is also found inside quotes, markup or JSON.
 """
 
 from __future__ import annotations
 
 import math
+import re
+import string
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +29,10 @@ from chunkrank.llm.shingles import U, mix, shingle_runs, shingle_sets
 
 MISSED = 1e-7
 BLOCK_ITEMS, BLOCK_CHARS = 20_000, 16_000_000
+SPACED = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+#: Punctuation of two and three bytes in UTF-8: inverted marks and guillemets; dashes, quotes and ellipses; East Asian marks.
+TWO_BYTES = re.compile(rb"\xc2[\xa0\xa1\xa7\xab\xb7\xbb\xbf]")
+THREE_BYTES = re.compile(rb"\xe2\x80[\x80-\xbf]|\xe2\x81[\x80-\x9f]|\xe3\x80[\x80-\x83\x88-\x91]|\xef\xbc[\x81-\x8f\x9a-\xa0]")
 
 
 def lower_case(text: bytes | None) -> bytes:
@@ -33,6 +41,19 @@ def lower_case(text: bytes | None) -> bytes:
     return text if text.isascii() else text.decode().lower().encode()
 
 
+def only_words(text: bytes) -> bytes:
+    """The text with as many spaces in place of punctuation as it has bytes."""
+    if not text.isascii():
+        text = THREE_BYTES.sub(b"   ", TWO_BYTES.sub(b"  ", text))
+    return text.translate(SPACED)
+
+
+def place_of_word(text: bytes, number: int) -> int:
+    """How many words between white space come before the one that holds a word of ``only_words(text)``."""
+    word = next(islice(re.finditer(rb"\S+", only_words(text)), number, None))
+    return len(text[:word.start() + 1].split()) - 1
+
+
 def bands_needed(similarity: float, rows: int) -> int:
     """How many bands of ``rows`` MinHashes find a set of this similarity but for the share ``MISSED``."""
     return math.ceil(math.log(MISSED) / math.log1p(-min(similarity, 1 - 1e-9) ** rows))
@@ -98,7 +119,7 @@ class ItemIndex:
 
     def __init__(self, items: list[str | None], words: int, percent: int, rows: int = 1):
         self.words, self.percent = words, percent
-        encoded = [(t or "").lower().encode() for t in items]
+        encoded = [only_words((t or "").lower().encode()) for t in items]
         self.sets = {i: s for i, s in enumerate(shingle_sets(encoded, words)) if len(encoded[i].split()) >= words}
         classes = defaultdict(dict)
         for i, hashes in self.sets.items():
@@ -107,7 +128,8 @@ class ItemIndex:
 
     def search(self, documents: list[bytes | None]) -> Iterator[tuple[int, int, int, int, int]]:
         """Document, item, shingles shared, shingles of the item, and the first word they share."""
-        for begin, runs, first in shingle_runs([lower_case(t) for t in documents], self.words):
+        lowered = [lower_case(t) for t in documents]
+        for begin, runs, first in shingle_runs([only_words(t) for t in lowered], self.words):
             if not len(runs):
                 continue
             pairs = set().union(*(c.candidates(runs, first) for c in self.classes))
@@ -116,7 +138,7 @@ class ItemIndex:
                 at = np.flatnonzero(np.isin(own, wanted))
                 shared = len(np.unique(own[at]))
                 if 100 * shared >= self.percent * len(wanted):
-                    yield begin + doc, item, shared, len(wanted), int(at[0])
+                    yield begin + doc, item, shared, len(wanted), place_of_word(lowered[begin + doc], int(at[0]))
 
 
 def blocks(items: DataFrame, name: str) -> Iterator[list[tuple]]:

@@ -22,6 +22,7 @@ from tokenizers import Tokenizer
 from chunkrank.llm import (curriculum, decontamination, isolation_rules, license_scan, page_text, rule_classifier, secret_scan,
                            token_counts, token_records)
 from chunkrank.llm.columns import tokenizer_file
+from chunkrank.llm.containment import ItemIndex
 from chunkrank.llm.text_statistics import repeated_words
 
 VOCABULARY = tokenizer_file("word_bpe_49k.json")
@@ -115,6 +116,16 @@ def test_leaks_are_found_whatever_surrounds_them(spark, odd):
     assert decontamination.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("around", ['{{"id":7,"question":"{}","answer":"x"}}', "He asked: “{}”", "<li>{}</li>", "«{}»", "({})", "{}"])
+def test_short_items_are_found_between_punctuation(around):
+    items = ["What is the capital of France?", "Name five rivers in Peru", "Who wrote the “Ode to Joy”, and when?"]
+    index = ItemIndex(items, decontamination.WORDS, decontamination.PERCENT)
+    texts = [f"one, two-three {around.format(item)} four five".encode() for item in items]
+    found = list(index.search([*texts, b"What is the capital of Peru?"]))
+    assert [(doc, item) for doc, item, *_ in found] == [(0, 0), (1, 1), (2, 2)]
+    assert {row[4] for row in found} == {4 if around.startswith("He") else 2}
+
+
 def test_license_notices(spark, odd):
     rows = [(k, f"{prose(k, 100)}\n{text}\n{prose(k + 500, 9)}", *[None] * 6) for k, (_, text) in enumerate(license_scan.NOTICES)]
     found = license_scan.license_notices(spark.createDataFrame(rows, SCHEMA).union(odd)).collect()
