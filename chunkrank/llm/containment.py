@@ -114,13 +114,18 @@ class ItemIndex:
 
     A text is found where at least ``percent`` of its distinct ``words``-word
     shingles are in the document.  Texts with fewer words than a shingle are too
-    short to tell and are never found.
+    short to tell and are never found.  ``kinds`` says what each text stands for:
+    where one is nearly contained in a text of another kind, as many of the
+    shingles that set it apart must be found as well.
     """
 
-    def __init__(self, items: list[str | None], words: int, percent: int, rows: int = 1):
+    def __init__(self, items: list[str | None], words: int, percent: int, rows: int = 1, kinds: list[str] | None = None):
         self.words, self.percent = words, percent
         encoded = [only_words((t or "").lower().encode()) for t in items]
         self.sets = {i: s for i, s in enumerate(shingle_sets(encoded, words)) if len(encoded[i].split()) >= words}
+        self.apart = {i: [rest for j, other in self.sets.items() if kinds[i] != kinds[j]
+                          and 0 < 100 * len(rest := np.setdiff1d(own, other)) <= (100 - percent) * len(own)]
+                      for i, own in self.sets.items()} if kinds else {}
         classes = defaultdict(dict)
         for i, hashes in self.sets.items():
             classes[1 << (len(hashes).bit_length() - 1)][i] = hashes
@@ -137,7 +142,8 @@ class ItemIndex:
                 own, wanted = runs[first[doc]:first[doc + 1]], self.sets[item]
                 at = np.flatnonzero(np.isin(own, wanted))
                 shared = len(np.unique(own[at]))
-                if 100 * shared >= self.percent * len(wanted):
+                if 100 * shared >= self.percent * len(wanted) and all(
+                        100 * np.isin(rest, own).sum() >= self.percent * len(rest) for rest in self.apart.get(item, ())):
                     yield begin + doc, item, shared, len(wanted), place_of_word(lowered[begin + doc], int(at[0]))
 
 

@@ -132,6 +132,18 @@ def test_license_notices(spark, odd):
     assert {(k, name) for k, (name, _) in enumerate(license_scan.NOTICES)} == {(r.doc_id, r.license) for r in found}
 
 
+@pytest.mark.parametrize("name, text", [
+    ("MIT", "Licensed under the MIT License"), ("Apache-2.0", "(distributed under the Apache License 2.0)"),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License "
+                "as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999"), ("CC0-1.0", "CC0 1.0 Universal"),
+    ("LicenseRef-all-rights-reserved", "(c) Someone. All rights reserved.")])
+def test_usual_forms_of_licences_are_told_apart(name, text):
+    names, templates = zip(*license_scan.NOTICES)
+    index = ItemIndex(list(templates), 3, 80, kinds=list(names))
+    assert {names[row[1]] for row in index.search([f"{prose(1, 50)} {text} {prose(2, 50)}".encode()])} == {name}
+
+
 def test_mix_comes_near_its_targets(spark, odd):
     rows = [(k, prose(k, 5 + k % 90), None, "abcd"[min(3, k % 7)], None, "", "", "") for k in range(700)]
     docs = spark.createDataFrame(rows, SCHEMA)
