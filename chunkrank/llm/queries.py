@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkrank.llm import (curriculum, decontamination, isolation_rules, license_scan, page_text, parity_join, rule_classifier,
-                           secret_scan, token_counts, token_records)
+from chunkrank.llm import (curriculum, decontamination, isolation_rules, language_id, license_scan, page_text, parity_join, phrases,
+                           rule_classifier, secret_scan, token_alignment, token_counts, token_records)
 from chunkrank.llm.columns import table, tokenizer_file
 
 VOCABULARY = "word_bpe_49k.json"
@@ -66,3 +66,19 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, on three-word shingles with a Jaccard similarity of 0.9 or more."""
     found = parity_join.near_duplicates(table(spark, folder, "documents"), words=3, percent=90)
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from the labelled ones."""
+    return language_id.document_languages(table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(table(spark, folder, "documents"))
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a word-piece vocabulary meet in every document."""
+    return token_alignment.token_links(
+        table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
