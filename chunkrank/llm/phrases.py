@@ -28,7 +28,7 @@ IS_BREAK = np.isin(np.arange(256), list(BREAKS))
 IN_WORD = ~np.isin(np.arange(256), list(BREAKS + b" \t"))
 SLICE_BYTES = 1_000_000
 #: Text whose phrases one summary takes on average, and the most that a counter may fall behind, as a share of the threshold.
-PART_BYTES, BEHIND = 16 << 20, 0.25
+PART_BYTES, BEHIND = 8 << 20, 0.25
 #: Size of the filter that tells the second pass which phrases survived; a fuller filter lets more rare phrases through.
 FILTER_BITS = 1 << 27
 LOW = U(0xFFFFFFFF)
@@ -86,7 +86,7 @@ class Summary:
 
     def __init__(self, capacity: int, behind: int):
         self.capacity, self.behind, self.lost = capacity, behind, 0
-        self.keys, self.counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        self.keys, self.counts = np.zeros(0, np.uint32), np.zeros(0, np.uint32)
         self.waiting, self.n_waiting = [], 0
 
     def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
@@ -104,7 +104,7 @@ class Summary:
         order = np.argsort(keys)
         keys, counts = keys[order], counts[order]
         first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-        self.keys, self.counts = keys[first], np.add.reduceat(counts, first)
+        self.keys, self.counts = keys[first], np.minimum(np.add.reduceat(counts, first, dtype=np.int64), 1 << 31).astype(np.uint32)
         extra = len(self.keys) - self.capacity
         if extra > 0:
             lower = int(np.partition(self.counts, extra - 1)[extra - 1])
@@ -140,15 +140,15 @@ def surviving_phrases(docs: DataFrame, longest: int, threshold: int, parts: int)
                 ["part", "keys", "counts"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summaries = defaultdict(lambda: Summary(capacity, behind))
+        summaries = defaultdict(lambda: Summary(capacity, behind))  # each part has a task of its own
         for batch in batches:
             for part, keys, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                summaries[part].add(np.frombuffer(keys, np.uint32), np.frombuffer(counts, np.uint32).astype(np.int64))
+                summaries[part].add(np.frombuffer(keys, np.uint32), np.frombuffer(counts, np.uint32))
         for part, summary in summaries.items():
             found = filter_places(U(part) << U(32) | summary.frequent(threshold).astype(U)).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(found)], ["place"])
 
-    spread_out = map_batches(docs, spread, "part int, keys binary, counts binary").repartition(parts, "part")
+    spread_out = map_batches(docs, spread, "part int, keys binary, counts binary").repartitionById(parts, F.col("part"))
     bits = (map_batches(spread_out, merge, "place long")
             .groupBy(F.shiftright("place", 6).cast("int").alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")))
     held = bits.toArrow()  # at most FILTER_BITS / 64 rows
