@@ -14,6 +14,7 @@ import hashlib
 import json
 import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from chunkrank.llm.columns import cut_lineage, map_batches, texts
+from chunkrank.llm.shingles import slices
 from chunkrank.llm.token_counts import BYTE_CHARACTERS
 
 #: How byte-level vocabularies of this kind split a text before merging.
@@ -118,7 +120,7 @@ class Aligner:
                 for t, a, b in zip(whole, ids_a, ids_b)]
         held, ids_a, ids_b = ([v for v, s in zip(values, same) if s] for values in (held, ids_a, ids_b))
         first_a, first_b = (np.cumsum([0, *map(len, ids)]) for ids in (ids_a, ids_b))
-        all_a, all_b = (np.array([k for found in ids for k in found], np.int64) for ids in (ids_a, ids_b))
+        all_a, all_b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (ids_a, ids_b))
         left, right = shared_ends(np.cumsum(self.lengths_a[all_a]), np.cumsum(self.lengths_b[all_b]), first_a, first_b)
         # Each group is written as its first tokens, then its second tokens; a mark follows every one.
         mark_a, mark_b = np.zeros(len(all_a), np.int64), np.zeros(len(all_b), np.int64)
@@ -160,7 +162,9 @@ def aligned_documents(docs: DataFrame, first: bytes, second: bytes) -> DataFrame
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = cached_aligner(*shared.value)
         for batch in batches:
-            found = list(zip(*aligner.align([t and t.decode() for t in texts(batch)]))) or [()] * 5
+            rows = texts(batch)
+            found = [row for begin, end in slices(rows) for row in aligner.align([t and t.decode() for t in rows[begin:end]])]
+            found = list(zip(*found)) or [()] * 5
             types = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(v, t) for v, t in zip(found, types))],
                                              [part.split()[0] for part in LINKS.split(", ")])
