@@ -139,13 +139,12 @@ def candidate_families(sets: DataFrame) -> DataFrame:
 
 
 def family_links(members: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links ``(a, b)`` between the set ids of ``members`` (``set_id``, ``family``, ``n_shingles``, ``text``).
+    """Links ``(a, b)`` between the set ids of ``members`` (``set_id``, ``family``, ``blocks``, ``text``).
 
     A large family is dealt out over blocks; every two blocks meet in one task,
     so that no task holds more than two blocks' texts.
     """
-    weight = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    dealt = (members.select("set_id", "family", "text").join(weight, "family")
+    dealt = (members.select("set_id", "family", "blocks", "text")
              .withColumn("block", F.expr("cast(pmod(xxhash64(set_id), blocks) as int)"))
              .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
              .select("set_id", "text", "family", "block", F.least("block", "other").alias("left"),
@@ -184,6 +183,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     families = cut_lineage(candidate_families(rows.select(node.alias("node"), "keys")))
     members = cut_lineage(sets.withColumn("node", node).join(families, "node")
                           .select("set_id", "row_key", "n_shingles", F.col("component").alias("family")))
+    large = (members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks")).where("blocks > 1"))
+    members = cut_lineage(members.join(large, "family", "left").select("set_id", "row_key", "family", F.coalesce("blocks", F.lit(1)).alias("blocks")))
     with_text = (docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "text")
                  .join(few(members), "row_key").dropDuplicates(["row_key"]))
     groups = components(family_links(with_text, words, percent))
