@@ -11,6 +11,7 @@ import heapq
 import json
 import unicodedata
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 
 from chunkrank.llm.columns import map_batches, texts
 
-CACHED_WORDS = 200_000
+#: Words whose result a worker remembers, and pieces of words: punctuation and words that stand beside it.
+CACHED_WORDS, CACHED_PIECES = 1_000_000, 50_000
 VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 HIDDEN = [b for b in range(256) if b not in VISIBLE]
 #: Byte-level vocabularies write a byte as a visible character: itself, or else one from code point 256 on.
@@ -95,22 +97,16 @@ def word_counter(config: dict) -> Callable[[str], int]:
     """A function that counts the tokens of a word without white space."""
     pieces, model = WordPieces(config), config["model"]
     ranks = {tuple(m.split(" ") if isinstance(m, str) else m): k for k, m in enumerate(model["merges"])}
-    ending, known = model["end_of_word_suffix"] or "", {}
+    ending = model["end_of_word_suffix"] or ""
+
+    @lru_cache(CACHED_PIECES)
+    def piece_length(piece: str) -> int:
+        symbols = list(byte_characters(piece))
+        symbols[-1] += ending
+        return merged_length(symbols, ranks)
 
     def count(word: str) -> int:
-        total = 0
-        for piece, special in pieces.cut(word):
-            if special:
-                total += 1
-                continue
-            if piece not in known:
-                if len(known) >= CACHED_WORDS:
-                    known.clear()
-                symbols = list(byte_characters(piece))
-                symbols[-1] += ending
-                known[piece] = merged_length(symbols, ranks)
-            total += known[piece]
-        return total
+        return sum(1 if special else piece_length(piece) for piece, special in pieces.cut(word))
 
     return count
 

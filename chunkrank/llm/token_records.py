@@ -20,6 +20,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from pyspark.sql import Window as W
 from tokenizers import Tokenizer
 
 from chunkrank.llm.columns import map_batches, texts
-from chunkrank.llm.token_counts import CACHED_WORDS, CachedWords, WordPieces, byte_characters
+from chunkrank.llm.token_counts import CACHED_PIECES, CachedWords, WordPieces, byte_characters
 from chunkrank.session import file_system, scratch_path
 
 HEAD = struct.Struct("<QI")
@@ -76,20 +77,15 @@ def read_record(stream) -> tuple[int | None, bytes]:
 def word_encoder(tokenizer: bytes, width: int) -> Callable[[str], bytes]:
     """A function that gives the ids of a word without white space, ``width`` bytes each."""
     library = Tokenizer.from_str(tokenizer.decode())
-    pieces, model, known = WordPieces(json.loads(tokenizer)), library.model, {}
+    pieces, model = WordPieces(json.loads(tokenizer)), library.model
+
+    @lru_cache(CACHED_PIECES)
+    def piece_ids(piece: str) -> bytes:
+        return b"".join([t.id.to_bytes(width, "little") for t in model.tokenize(byte_characters(piece))])
 
     def encode(word: str) -> bytes:
-        out = []
-        for piece, special in pieces.cut(word):
-            if special:
-                out.append(library.token_to_id(piece).to_bytes(width, "little"))
-                continue
-            if piece not in known:
-                if len(known) >= CACHED_WORDS:
-                    known.clear()
-                known[piece] = b"".join([t.id.to_bytes(width, "little") for t in model.tokenize(byte_characters(piece))])
-            out.append(known[piece])
-        return b"".join(out)
+        return b"".join([library.token_to_id(piece).to_bytes(width, "little") if special else piece_ids(piece)
+                         for piece, special in pieces.cut(word)])
 
     return encode
 
