@@ -113,16 +113,22 @@ class ItemIndex:
     """Finds which of the given texts lie in documents.
 
     A text is found where at least ``percent`` of its distinct ``words``-word
-    shingles are in the document.  Texts with fewer words than a shingle are too
-    short to tell and are never found.  ``kinds`` says what each text stands for:
+    shingles are in the document.  Texts with fewer words than a shingle are found
+    as whole runs of words with ``short``, else never.  ``kinds`` says what each text stands for:
     where one is nearly contained in a text of another kind, as many of the
     shingles that set it apart must be found as well.
     """
 
-    def __init__(self, items: list[str | None], words: int, percent: int, rows: int = 1, kinds: list[str] | None = None):
+    def __init__(self, items: list[str | None], words: int, percent: int, rows: int = 1, kinds: list[str] | None = None,
+                 short: bool = False):
         self.words, self.percent = words, percent
         encoded = [only_words((t or "").lower().encode()) for t in items]
-        self.sets = {i: s for i, s in enumerate(shingle_sets(encoded, words)) if len(encoded[i].split()) >= words}
+        lengths = [len(t.split()) for t in encoded]
+        self.sets = {i: s for i, s in enumerate(shingle_sets(encoded, words)) if lengths[i] >= words}
+        self.short = {n: {} for n in sorted({n for n in lengths if short and 0 < n < words})}
+        for n, known in self.short.items():
+            for i in (i for i, length in enumerate(lengths) if length == n):
+                known.setdefault(int(next(shingle_sets([encoded[i]], n))[0]), []).append(i)
         self.apart = {i: [rest for j, other in self.sets.items() if kinds[i] != kinds[j]
                           and 0 < 100 * len(rest := np.setdiff1d(own, other)) <= (100 - percent) * len(own)]
                       for i, own in self.sets.items()} if kinds else {}
@@ -134,7 +140,16 @@ class ItemIndex:
     def search(self, documents: list[bytes | None]) -> Iterator[tuple[int, int, int, int, int]]:
         """Document, item, shingles shared, shingles of the item, and the first word they share."""
         lowered = [lower_case(t) for t in documents]
-        for begin, runs, first in shingle_runs([only_words(t) for t in lowered], self.words):
+        spaced = [only_words(t) for t in lowered]
+        for n, known in self.short.items():
+            for begin, runs, first in shingle_runs(spaced, n):
+                at = np.flatnonzero(np.isin(runs, np.array(list(known), U)))
+                owners, places = np.searchsorted(first, at, "right") - 1, {}
+                for doc, place in zip(owners.tolist(), at.tolist()):
+                    for item in known[int(runs[place])]:
+                        places.setdefault((doc, item), place - int(first[doc]))
+                yield from ((begin + doc, item, 1, 1, place_of_word(lowered[begin + doc], place)) for (doc, item), place in places.items())
+        for begin, runs, first in shingle_runs(spaced, self.words):
             if not len(runs):
                 continue
             pairs = set().union(*(c.candidates(runs, first) for c in self.classes))

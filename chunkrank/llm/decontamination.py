@@ -17,12 +17,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, words: int = WORDS, p
 
     Returns ``doc_id``, ``item_id``, ``n_shared``, ``n_shingles``, ``containment``
     and ``first_word`` (the place of the first shared word).  All items are
-    searched, in blocks that fit into every task.  Null, empty and very short
-    items or texts match nothing; repeated items of one id count once; an empty
+    searched, in blocks that fit into every task; one of fewer than ``words`` words
+    counts as one shingle.  Null and empty items or texts match nothing; repeated items of one id count once; an empty
     table on either side gives no rows; further columns are ignored.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text")
-    parts = [found_items(docs, [i for i, _ in block], ItemIndex([t for _, t in block], words, percent), "long")
+    parts = [found_items(docs, [i for i, _ in block], ItemIndex([t for _, t in block], words, percent, short=True), "long")
              for block in blocks(items, "item_id")]
     found = reduce(DataFrame.union, parts or [found_items(docs.limit(0), [], ItemIndex([], words, percent), "long")])
     return found.select("doc_id", F.col("item").alias("item_id"), "n_shared", "n_shingles",
@@ -30,6 +30,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, words: int = WORDS, p
 
 
 def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """The rows of ``docs`` that hold no test item, with all their columns."""
+    """The rows of ``docs`` that hold no test item, with all their columns.
+
+    Null and empty texts hold none and stay, repeated rows stay or go together,
+    and without items all rows stay.
+    """
     items = benchmark.select(F.col("item_id").cast("long"), "text")
-    return reduce(without_items, (ItemIndex([t for _, t in block], words, percent) for block in blocks(items, "item_id")), docs)
+    return reduce(without_items, (ItemIndex([t for _, t in block], words, percent, short=True) for block in blocks(items, "item_id")), docs)
