@@ -181,6 +181,23 @@ def restore(recipes: DataFrame, chunk_store: DataFrame, key: str = "path") -> Da
         F.expr("listagg(data) WITHIN GROUP (ORDER BY chunk_no)").alias("content"))
 
 
+def cut_out(contents: DataFrame, wanted: DataFrame, keys) -> DataFrame:
+    """The bytes of stretches of contents: ``wanted`` without its keys, and ``data``.
+
+    ``contents`` has ``keys`` and ``content``; ``wanted`` has ``keys``, ``offset``,
+    ``size`` and whatever names a stretch.  Equal keys are copies of one content,
+    of which one is used.  Each content travels once, whatever number of
+    stretches it gives; the list of them is no longer than the content.
+    """
+    keys = list(keys)
+    names = [c for c in wanted.columns if c not in keys]
+    lists = wanted.groupBy(*keys).agg(F.collect_list(F.struct(*names)).alias("_wanted"))
+    rows = contents.select(*keys, "content").join(lists, keys).dropDuplicates(keys)
+    piece = F.transform("_wanted", lambda w: F.struct(*[w[c].alias(c) for c in names], F.substring(
+        F.col("content"), (w["offset"] + 1).cast("int"), w["size"].cast("int")).alias("data")))
+    return rows.select(F.explode(piece).alias("piece")).select("piece.*")
+
+
 class Uploads:
     """Upload commands read once, without moving file bytes to deduplicate them.
 
@@ -238,20 +255,23 @@ class Uploads:
             self._chunks = self.chunk_rows().dropDuplicates(["upload_id", "chunk_no"]).checkpoint(eager=True)
         return self._chunks
 
-    def chunk_store(self, rows: DataFrame | None = None) -> DataFrame:
-        """``(digest, size, data)``: one copy of the bytes of every digest of valid uploads.
+    def chunk_store(self, digests: DataFrame | None = None) -> DataFrame:
+        """``(digest, size, data)``: one copy of the bytes of every digest of valid uploads, or of ``digests(digest)``.
 
-        Materialised once per table when it covers all uploads, since a
-        sequence of ingests draws on it repeatedly.
+        The chunk list says where each digest occurs; one occurrence is cut out
+        of its file, so files are not chunked again and only the files that own
+        a digest are read for it.  The store of all uploads is materialised
+        once, since a sequence of ingests draws on it repeatedly.
         """
-        def build(src):
-            return (self.chunk_rows(with_data=True, rows=src).groupBy("digest")
-                    .agg(F.first("size").alias("size"), F.first("data").alias("data")))
-        if rows is not None:
-            return build(rows)
-        if self._store is None:
-            self._store = build(None).checkpoint(eager=True)
-        return self._store
+        if digests is None and self._store is not None:
+            return self._store
+        chunks = self.chunks() if digests is None else self.chunks().join(digests.select("digest").distinct(), "digest", "left_semi")
+        owners = (chunks.groupBy("digest").agg(F.min(F.struct("upload_id", "offset", "size")).alias("o"))
+                  .select("digest", "o.upload_id", "o.offset", "o.size"))
+        found = cut_out(self.raw.where(is_valid()), owners, ["upload_id"]).select("digest", "size", "data")
+        if digests is None:
+            found = self._store = found.checkpoint(eager=True)
+        return found
 
     def with_meta(self, chunks: DataFrame) -> DataFrame:
         """Chunks with ``path`` and ``uploaded_at`` of their upload."""

@@ -20,7 +20,7 @@ path or hot digest is ever scanned by a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chunkrank.operators import timeline as TL
@@ -48,10 +48,6 @@ def versions(cmds: DataFrame) -> DataFrame:
     return timed.where(F.col("kind") == "upload")
 
 
-def _bucket_of(key_col: str) -> Column:
-    return F.floor(F.col(key_col)["t"] / F.lit(TL.HOUR_MICROS)).cast("long")
-
-
 def _is_end(key_col: str) -> Column:
     return F.col(key_col)["t"] == F.lit(TL.END_OF_TIME)
 
@@ -67,8 +63,7 @@ def digest_islands(occurrences: DataFrame) -> DataFrame:
     probes = (occurrences.where(~_is_end("next_key"))
               .select("digest", "size", F.struct(F.col("next_key").alias("k"), F.lit(1).alias("p")).alias("ord"),
                       F.lit(None).cast(occurrences.schema["next_key"].dataType).alias("value")))
-    rows = occ.unionByName(probes).withColumn("_b", F.floor(F.col("ord.k.t") / F.lit(TL.HOUR_MICROS)).cast("long"))
-    scanned = TL.previous_max(rows, ["digest"], "ord", "value", "pm", "_b")
+    scanned = TL.previous_max(occ.unionByName(probes), ["digest"], "ord", "value", "pm")
     start = (F.col("ord.p") == 0) & (F.col("pm").isNull() | (F.col("pm") < F.col("ord.k")))
     death = (F.col("ord.p") == 1) & (F.col("pm") == F.col("ord.k"))
     sign = F.when(start, F.lit(1)).when(death, F.lit(-1))
@@ -90,18 +85,7 @@ def version_deltas(timed: DataFrame) -> DataFrame:
     return plus.unionByName(minus)
 
 
-def running_totals(deltas: DataFrame, order_col: str, value_cols, bucket: Column) -> DataFrame:
-    """Inclusive running sums of ``value_cols`` in ``order_col`` order, one row per distinct order value.
-
-    Two levels: sums per bucket are accumulated over a window of one row per
-    bucket; rows are accumulated within ``bucket`` partitions.
-    """
-    per_key = deltas.groupBy(order_col).agg(*[F.sum(c).alias(c) for c in value_cols]).withColumn("_b", bucket)
-    per_bucket = per_key.groupBy("_b").agg(*[F.sum(c).alias(f"_s_{c}") for c in value_cols])
-    across = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select("_b", *[F.coalesce(F.sum(f"_s_{c}").over(across), F.lit(0)).alias(f"_o_{c}")
-                                        for c in value_cols])
-    inside = Window.partitionBy("_b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    scanned = per_key.select(order_col, "_b", *[F.sum(c).over(inside).alias(c) for c in value_cols])
-    return (scanned.join(offsets, "_b")
-            .select(order_col, *[(F.col(c) + F.col(f"_o_{c}")).cast("long").alias(c) for c in value_cols]))
+def running_totals(deltas: DataFrame, order_col: str, value_cols) -> DataFrame:
+    """Inclusive running sums of ``value_cols`` in ``order_col`` order, one row per distinct order value."""
+    per_key = deltas.groupBy(order_col).agg(*[F.sum(c).alias(c) for c in value_cols])
+    return TL.running_sums(per_key, order_col, value_cols)

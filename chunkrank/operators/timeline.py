@@ -7,11 +7,10 @@ value over the earlier rows of a group*, evaluated for every row.
 
 A plain window partitioned by the group would put a hot group (a path
 re-uploaded a million times, a chunk shared by a third of all files) into a
-single task.  :func:`previous_max` instead scans in two levels: rows are
-bucketed by a coarse, order-monotone bucket (an hour of event time); each
-bucket's maximum is combined across buckets with a window over at most one row
-per bucket, and rows are scanned within ``(group, bucket)`` partitions.  Work
-per task is bounded by the rows of one group in one bucket.
+single task.  The scans here cut all rows, in order, into ranges of about equal
+size (:func:`even_ranges`), so a hot group spans as many ranges as it needs, even
+when all its rows are of the same hour.  One value per group and range is then
+carried over to the later ranges of the group.
 """
 
 from __future__ import annotations
@@ -19,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HOUR_MICROS = 3_600_000_000
+from chunkrank.session import checkpoint_root
+
 # A key later than any real (time, id) key.
 END_OF_TIME = 9_223_372_036_854_775_807
 
@@ -33,26 +33,46 @@ def key(ts: str, id_col: str, rank: Column | None = None) -> Column:
     return F.struct(*parts)
 
 
-def previous_max(df: DataFrame, group_cols, order_col: str, value_col: str, out_col: str,
-                 bucket_col: str) -> DataFrame:
+def even_ranges(df: DataFrame, *order) -> DataFrame:
+    """``df`` with ``range_no``: its rows in the given order, cut into ranges of about equal size.
+
+    There are as many ranges as the session has shuffle partitions.  Spark finds
+    the cuts from a sample, so the ranges are written once and not computed anew.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()).checkpoint()
+
+
+def previous_max(df: DataFrame, group_cols, order_col: str, value_col: str, out_col: str) -> DataFrame:
     """Add ``out_col`` = max of ``value_col`` over rows of the same group strictly before in ``order_col``.
 
-    ``bucket_col`` must be non-decreasing in ``order_col``; ``order_col`` must
-    be unique within a group.  Null when there is no earlier row.
+    ``order_col`` must be unique within a group.  Null when there is no earlier row.
     """
     g = list(group_cols)
-    inside = Window.partitionBy(*g, bucket_col).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    scanned = df.withColumn("_pm_in", F.max(value_col).over(inside))
-    per_bucket = df.groupBy(*g, bucket_col).agg(F.max(value_col).alias("_pm_b"))
-    across = Window.partitionBy(*g).orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
-    before = per_bucket.select(*g, bucket_col, F.max("_pm_b").over(across).alias("_pm_before"))
-    return (scanned.join(before, g + [bucket_col])
+    ranged = even_ranges(df, *g, order_col)
+    inside = Window.partitionBy(*g, "range_no").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    scanned = ranged.withColumn("_pm_in", F.max(value_col).over(inside))
+    # Only groups that go on in a later range have anything to carry over.
+    per_range = ranged.groupBy(*g, "range_no").agg(F.max(value_col).alias("_pm_b"))
+    across = Window.partitionBy(*g).orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
+    before = (per_range.select(*g, "range_no", F.max("_pm_b").over(across).alias("_pm_before"))
+              .where(F.col("_pm_before").isNotNull()))
+    return (scanned.join(before, g + ["range_no"], "left")
             .withColumn(out_col, F.greatest(F.col("_pm_before"), F.col("_pm_in")))
-            .drop("_pm_in", "_pm_before"))
+            .drop("_pm_in", "_pm_before", "range_no"))
 
 
-def hour_bucket(ts: str) -> Column:
-    return F.floor(F.unix_micros(F.col(ts)) / F.lit(HOUR_MICROS)).cast("long")
+def running_sums(df: DataFrame, order_col: str, values) -> DataFrame:
+    """Inclusive running sums of the columns ``values`` in the order of a column without repeats."""
+    ranged = even_ranges(df, order_col)
+    per_range = ranged.groupBy("range_no").agg(*[F.sum(c).alias(f"_s_{c}") for c in values])
+    across = Window.orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)  # a row for each range
+    offsets = per_range.select("range_no", *[F.coalesce(F.sum(f"_s_{c}").over(across), F.lit(0)).alias(f"_o_{c}") for c in values])
+    inside = Window.partitionBy("range_no").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    others = [c for c in df.columns if c not in values]
+    return (ranged.select("range_no", *others, *[F.sum(c).over(inside).alias(c) for c in values])
+            .join(F.broadcast(offsets), "range_no")
+            .select(*others, *[(F.col(c) + F.col(f"_o_{c}")).cast("long").alias(c) for c in values]))
 
 
 def with_next_version(versions: DataFrame, group_col: str = "path", ts: str = "uploaded_at",
@@ -63,14 +83,13 @@ def with_next_version(versions: DataFrame, group_col: str = "path", ts: str = "u
     as :func:`previous_max`.
     """
     k = key(ts, id_col, rank)
-    neg = F.struct(*[(-k[f]).alias(f) for f in (["t", "r", "i"] if rank is not None else ["t", "i"])])
-    df = versions.withColumns({"_k": k, "_neg": neg, "_nb": -hour_bucket(ts)})
-    df = previous_max(df, [group_col], "_neg", "_neg", "_nn", "_nb")
     fields = ["t", "r", "i"] if rank is not None else ["t", "i"]
+    neg = F.struct(*[(-k[f]).alias(f) for f in fields])
+    df = previous_max(versions.withColumns({"_k": k, "_neg": neg}), [group_col], "_neg", "_neg", "_nn")
     nxt = F.when(F.col("_nn").isNull(),
                  F.struct(*[F.lit(END_OF_TIME).alias(f) for f in fields])
                  ).otherwise(F.struct(*[(-F.col("_nn")[f]).alias(f) for f in fields]))
-    return df.withColumn("next_key", nxt).withColumnRenamed("_k", "key").drop("_neg", "_nb", "_nn")
+    return df.withColumn("next_key", nxt).withColumnRenamed("_k", "key").drop("_neg", "_nn")
 
 
 def new_chunks(chunks: DataFrame, versions: DataFrame) -> DataFrame:
@@ -88,9 +107,8 @@ def new_chunks(chunks: DataFrame, versions: DataFrame) -> DataFrame:
     timed = with_next_version(versions.select("upload_id", "path", "uploaded_at"))
     firsts = (chunks.groupBy("upload_id", "digest")
               .agg(F.min("chunk_no").alias("chunk_no"), F.first("size").alias("size")))
-    occ = (firsts.join(timed.select("upload_id", "uploaded_at", "key", "next_key"), "upload_id")
-           .withColumn("_b", hour_bucket("uploaded_at")))
-    occ = previous_max(occ, ["digest"], "key", "next_key", "covered_until", "_b")
+    occ = firsts.join(timed.select("upload_id", "uploaded_at", "key", "next_key"), "upload_id")
+    occ = previous_max(occ, ["digest"], "key", "next_key", "covered_until")
     is_new = F.col("covered_until").isNull() | (F.col("covered_until") < F.col("key"))
     return (occ.where(is_new)
             .select("upload_id", "chunk_no", "digest", "size", "uploaded_at", "key"))

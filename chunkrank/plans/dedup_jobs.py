@@ -89,8 +89,10 @@ def chunk_boundaries(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """The bytes of every chunk of every valid upload."""
-    rows = _corpus(spark, folder).chunk_rows(with_data=True)
-    return rows.dropDuplicates(["upload_id", "chunk_no"]).select("upload_id", "chunk_no", "offset", "data")
+    corpus = _corpus(spark, folder)
+    wanted = corpus.chunks().select("upload_id", F.col("upload_id").alias("id"), "chunk_no", "offset", "size")
+    return (D.cut_out(corpus.raw.where(D.is_valid()), wanted, ["upload_id"])
+            .select(F.col("id").alias("upload_id"), "chunk_no", "offset", "data"))
 
 
 def chunk_digests(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,7 +285,7 @@ def _requested(requests: DataFrame, action: str) -> DataFrame:
 def _restored(corpus: D.Uploads, files: DataFrame) -> DataFrame:
     """``(path, content, size, content_md5)`` rebuilt from stored chunks for ``files(path, upload_id)``."""
     recipes = corpus.chunks().join(files.select("upload_id"), "upload_id", "left_semi")
-    store = corpus.chunk_store().join(recipes.select("digest").distinct(), "digest", "left_semi")
+    store = corpus.chunk_store(recipes)
     rebuilt = D.restore(recipes.select("upload_id", "chunk_no", "digest"), store, key="upload_id")
     content = F.coalesce(F.col("content"), F.lit(b"").cast("binary"))
     return (files.join(rebuilt, "upload_id", "left").select("path", content.alias("content"))
@@ -525,8 +527,7 @@ def dedup_upload_report(spark: SparkSession, folder: str) -> DataFrame:
     timed, occ = _history(corpus, None, chunks)
     deltas = _state_deltas(timed, occ)
     cols = ["d_files", "d_lchunks", "d_lbytes", "d_chunks", "d_bytes"]
-    totals = R.running_totals(deltas, "event_key", cols,
-                              F.floor(F.col("event_key.t") / F.lit(TL.HOUR_MICROS)).cast("long"))
+    totals = R.running_totals(deltas, "event_key", cols)
     out = timed.select("upload_id", F.col("key").alias("event_key")).join(totals, "event_key")
     return out.select("upload_id", F.col("d_files").alias("files"), F.col("d_lchunks").alias("logical_chunks"),
                       F.col("d_chunks").alias("unique_chunks"), F.col("d_lbytes").alias("logical_bytes"),
@@ -571,8 +572,7 @@ def _latest_before(cmds: DataFrame) -> DataFrame:
     k = TL.key("at", "id", F.col("r"))
     tagged = cmds.withColumn("k", k).withColumn(
         "_v", F.when(F.col("kind").isin("upload", "delete"), F.struct("k", "kind", "upload_id")))
-    tagged = tagged.withColumn("_b", F.floor(F.col("k.t") / F.lit(TL.HOUR_MICROS)).cast("long"))
-    return TL.previous_max(tagged, ["path"], "k", "_v", "prev", "_b").drop("_v", "_b")
+    return TL.previous_max(tagged, ["path"], "k", "_v", "prev").drop("_v")
 
 
 def _quarantine(corpus: D.Uploads, requests: DataFrame, base: str) -> None:
