@@ -36,8 +36,9 @@ def key(ts: str, id_col: str, rank: Column | None = None) -> Column:
 def even_ranges(df: DataFrame, *order) -> DataFrame:
     """``df`` with ``range_no``: its rows in the given order, cut into ranges of about equal size.
 
-    There are as many ranges as the session has shuffle partitions.  Spark finds
-    the cuts from a sample, so the ranges are written once and not computed anew.
+    There are as many ranges as the session has shuffle partitions, or fewer where
+    adaptive execution joins small ones.  Spark finds the cuts from a sample, so
+    the ranges are written once and not computed anew.
     """
     checkpoint_root(df.sparkSession)
     return df.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()).checkpoint()

@@ -585,13 +585,12 @@ def dedup_command_replay_job(spark: SparkSession, folder: str) -> DataFrame:
     """Final live catalog after replaying valid uploads and deletes in command order.
 
     Invalid uploads and requests with other actions are quarantined; deletes of
-    paths that were not live at that moment are reported.  Commands apply in
-    weekly batches; the store is written and committed after each batch, and
-    unreferenced chunks are dropped as files are replaced or deleted, so a
-    stopped job resumes after its last committed batch.
+    paths that were not live at that moment are reported.  Commands become daily
+    batches of a store that is never rewritten; chunks that deletions and
+    replacements left unused are dropped at the end.
     """
+    from chunkrank.operators import batch_store as B
     from chunkrank.operators import replay as R
-    from chunkrank.operators import store as S
     raw = _raw(spark, folder)
     corpus = D.Uploads(raw)
     requests = _requests(spark, folder)
@@ -601,24 +600,32 @@ def dedup_command_replay_job(spark: SparkSession, folder: str) -> DataFrame:
     unknown = history.where((F.col("kind") == "delete")
                             & (F.col("prev").isNull() | (F.col("prev.kind") != "upload")))
     unknown.select(F.col("id").alias("request_id"), "path").write.parquet(f"{base}/unknown_deletes")
-    store = S.replay_commands(spark, raw, requests, f"{base}/store")
-    return store.catalog.select("path", "upload_id", "size", "n_chunks")
+    B.append(spark, f"{base}/store", raw, requests)
+    B.compact(spark, f"{base}/store")
+    return B.open_store(spark, f"{base}/store").files().select("path", "upload_id", "size", "n_chunks")
 
 
-def dedup_download_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Each download request answered with the file as stored at request time, restored from chunks."""
+def served_downloads(corpus: D.Uploads, requests: DataFrame, base: str) -> DataFrame:
+    """``(request_id, path, upload_id, file_size)`` of each download whose path was live at that time.
+
+    Requests with an unknown action go to ``base/quarantine_requests``, those for
+    paths that were not live to ``base/not_live``.
+    """
     from chunkrank.operators import replay as R
-    from chunkrank.sources import files as FS
-    corpus = _corpus(spark, folder)
-    requests = _requests(spark, folder)
-    base = scratch_path(spark, "download")
     requests.where(~F.col("action").isin("download", "delete")).write.parquet(f"{base}/quarantine_requests")
     history = _latest_before(R.commands(corpus.valid, requests, actions=("delete", "download")))
     downloads = history.where(F.col("kind") == "download")
     live = F.col("prev").isNotNull() & (F.col("prev.kind") == "upload")
     downloads.where(~live).select(F.col("id").alias("request_id"), "path").write.parquet(f"{base}/not_live")
-    served = downloads.where(live).select(F.col("id").alias("request_id"), "path",
-                                          F.col("prev.upload_id").alias("upload_id"))
+    served = downloads.where(live).select(F.col("id").alias("request_id"), "path", F.col("prev.upload_id").alias("upload_id"))
+    return served.join(corpus.valid.select("upload_id", F.col("size").alias("file_size")), "upload_id")
+
+
+def dedup_download_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each download request answered with the file as stored at request time, restored from chunks."""
+    from chunkrank.sources import files as FS
+    corpus, base = _corpus(spark, folder), scratch_path(spark, "download")
+    served = served_downloads(corpus, _requests(spark, folder), base).select("request_id", "path", "upload_id")
     versions = served.select("upload_id").distinct().withColumn("path", F.col("upload_id").cast("string"))
     restored = _restored(corpus, versions).select(F.col("path").cast("long").alias("upload_id"), "content")
     result = (served.join(restored, "upload_id").select("request_id", "path", "content")
@@ -629,6 +636,20 @@ def dedup_download_job(spark: SparkSession, folder: str) -> DataFrame:
     return result
 
 
+def partial_downloads(uploads: DataFrame, requests: DataFrame, base: str, start: "F.Column", length: "F.Column") -> DataFrame:
+    """A byte range of each requested file as it was stored at request time.
+
+    ``start`` and ``length`` may use ``request_id``, ``path`` and ``file_size``.
+    Reports go below ``base`` as in :func:`served_downloads`.
+    """
+    from chunkrank.operators.byte_ranges import restore_ranges
+    corpus = D.Uploads(uploads)
+    ranges = (served_downloads(corpus, requests, base)
+              .select(F.col("request_id").alias("range_id"), "*", start.cast("long").alias("start"), length.cast("long").alias("length"))).checkpoint()
+    return restore_ranges(ranges, corpus.chunks(), corpus.chunk_store).select(
+        "request_id", "path", "file_size", F.col("start").alias("range_start"), "content")
+
+
 def dedup_delete_job(spark: SparkSession, folder: str) -> DataFrame:
     """Delete every requested path from the store of all uploads, then drop unused chunks."""
     from chunkrank.operators import store as S
@@ -651,6 +672,26 @@ def dedup_delete_job(spark: SparkSession, folder: str) -> DataFrame:
     return saved.chunks.join(refs, "digest").select("digest", "size", "ref_count")
 
 
+def store_compaction_job(spark: SparkSession, folder: str) -> DataFrame:
+    """All commands kept as daily batches that are never rewritten, then compacted: where each live chunk lies.
+
+    ``compaction`` beside the store says how many containers and bytes it had before and after.
+    """
+    from chunkrank.operators import batch_store as B
+    base = scratch_path(spark, "batch-store")
+    B.append(spark, base, _raw(spark, folder), _requests(spark, folder))
+    B.compact(spark, base).write.parquet(f"{base}/compaction")
+    return B.open_store(spark, base).places.select("digest", "size", F.col("container").cast("long").alias("container"), "container_offset")
+
+
+def store_recut_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The store of all uploads cut anew with window 64, modulus 512 and maximum 4096, every file proven unchanged."""
+    from chunkrank.operators import store as S
+    base = scratch_path(spark, "recut")
+    S.save_store(S.ingest(S.empty_store(spark), _raw(spark, folder)), f"{base}/old")
+    return S.recut(S.load_store(spark, f"{base}/old"), f"{base}/new", 64, 512, 4096)
+
+
 def dedup_upload_job(spark: SparkSession, folder: str) -> DataFrame:
     """Whole upload job: quarantine, chunk, store each digest once, recipes, packs, totals; returns the catalog.
 

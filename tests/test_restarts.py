@@ -50,16 +50,31 @@ def test_text_ranking_resumes(spark, mid_dir):
     assert all(abs(resumed[k] - fresh[k]) <= 1e-15 + 1e-12 * fresh[k] for k in fresh)
 
 
-def test_command_replay_resumes_after_a_stop(spark, odd_dir):
-    from chunkrank.operators import store as S
+def test_command_replay_resumes_after_a_stop(spark, odd_dir, monkeypatch):
+    import pytest
+
+    from chunkrank.operators import batch_store as B
     raw = read_table(spark, odd_dir, "file_uploads")
     requests = read_table(spark, odd_dir, "file_requests").dropDuplicates(["request_id"])
-    base = scratch_path(spark, "test-replay-resume")
-    S.replay_commands(spark, raw, requests, base, stop_after=2)
-    resumed = S.replay_commands(spark, raw, requests, base)
-    whole = S.replay_commands(spark, raw, requests, scratch_path(spark, "test-replay-whole"))
-    assert sorted(tuple(r) for r in resumed.catalog.collect()) == sorted(tuple(r) for r in whole.catalog.collect())
-    assert sorted(r.digest for r in resumed.chunks.collect()) == sorted(r.digest for r in whole.chunks.collect())
+    base, commit, half = scratch_path(spark, "test-replay-resume"), B.commit, "2026-03-16"
+
+    def stopped(spark, base, tables, **options):
+        tables["containers"].write.parquet(f"{base}/parts/unfinished/containers")
+        raise RuntimeError("stopped before the commit")
+
+    B.append(spark, base, raw.where(f"uploaded_at < '{half}'"), requests.where(f"requested_at < '{half}'"))
+    monkeypatch.setattr(B, "commit", stopped)
+    with pytest.raises(RuntimeError):
+        B.append(spark, base, raw, requests)
+    monkeypatch.setattr(B, "commit", commit)
+    B.append(spark, base, raw, requests)
+    whole = scratch_path(spark, "test-replay-whole")
+    B.append(spark, whole, raw, requests)
+    for where in (base, whole):
+        B.compact(spark, where)
+    resumed, whole = B.open_store(spark, base), B.open_store(spark, whole)
+    assert sorted(tuple(r) for r in resumed.files().collect()) == sorted(tuple(r) for r in whole.files().collect())
+    assert sorted(r.digest for r in resumed.places.collect()) == sorted(r.digest for r in whole.places.collect())
 
 
 def test_text_ranking_can_be_run_again_with_its_own_threshold(spark):
