@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ SLICE_BYTES = 1_000_000
 PART_BYTES, BEHIND = 8 << 20, 0.25
 #: Size of the filter that tells the second pass which phrases survived; a fuller filter lets more rare phrases through.
 FILTER_BITS = 1 << 27
+#: Phrases that a task deals out at a time.
+DEALT_PHRASES = 1_500_000
 LOW = U(0xFFFFFFFF)
 
 
@@ -128,16 +131,23 @@ def surviving_phrases(docs: DataFrame, longest: int, threshold: int, parts: int)
     behind = max(1, int(threshold * BEHIND))
     capacity = longest * PART_BYTES // 2 // behind + 1  # a word takes two bytes at least
 
+    def dealt(found: list[np.ndarray]) -> pa.RecordBatch:
+        keys, counts = np.unique(np.concatenate(found) if found else np.zeros(0, U), return_counts=True)
+        edges = np.searchsorted(keys, np.arange(parts + 1, dtype=U) << U(32))
+        low, counts = (keys & LOW).astype(np.uint32), counts.astype(np.uint32)
+        held = np.flatnonzero(np.diff(edges))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(held, pa.int32()), *(pa.array([a[edges[p]:edges[p + 1]].tobytes() for p in held], pa.binary()) for a in (low, counts))],
+            ["part", "keys", "counts"])
+
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [places(h, lang, parts) for lang, text in by_language(batch) for _, h in word_runs(text, longest)[2]]
-            keys, counts = np.unique(np.concatenate(found) if found else np.zeros(0, U), return_counts=True)
-            edges = np.searchsorted(keys, np.arange(parts + 1, dtype=U) << U(32))
-            low, counts = (keys & LOW).astype(np.uint32), counts.astype(np.uint32)
-            held = np.flatnonzero(np.diff(edges))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(held, pa.int32()), *(pa.array([a[edges[p]:edges[p + 1]].tobytes() for p in held], pa.binary()) for a in (low, counts))],
-                ["part", "keys", "counts"])
+        found = []
+        for lang, text in chain.from_iterable(map(by_language, batches)):
+            found += [places(h, lang, parts) for _, h in word_runs(text, longest)[2]]
+            if sum(map(len, found)) >= DEALT_PHRASES:
+                yield dealt(found)
+                found = []
+        yield dealt(found)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summaries = defaultdict(lambda: Summary(capacity, behind))  # each part has a task of its own
