@@ -684,6 +684,34 @@ def store_compaction_job(spark: SparkSession, folder: str) -> DataFrame:
     return B.open_store(spark, base).places.select("digest", "size", F.col("container").cast("long").alias("container"), "container_offset")
 
 
+def upload_folder(spark: SparkSession, path: str, base: str, order: "F.Column", m: int = 64, q: int = 512, max_chunk: int = 4096) -> DataFrame:
+    """Upload every file below the folder ``path`` into an empty store below ``base``, and report what each one added.
+
+    ``order`` gives each file its place in the upload, a whole number without
+    repeats, from its ``path`` within the folder.  Returns ``path``, ``size``,
+    ``n_chunks``, ``new_chunks``, ``new_bytes`` and ``containers``.  ``base/recipes`` and
+    ``base/chunks`` are the store, ``base/totals`` its seven totals.
+    """
+    from chunkrank.sources import files as FS
+    root = FS.file_system(path)[1].rstrip("/") + "/"
+    files = FS.read_files(spark, path).withColumn("path", F.expr("substring(file_id, instr(file_id, {0}) + length({0}))".format(repr(root))))
+    sets = {"upload_id": order.cast("long"), "m": F.lit(m), "q": F.lit(q), "max_chunk": F.lit(max_chunk), "uploaded_at": F.col("modified_at")}
+    corpus = D.Uploads(files.withColumns(sets))
+    chunks = corpus.chunks()
+    first = chunks.groupBy("digest").agg(F.min(F.struct("upload_id", "chunk_no", "size")).alias("f")).select("digest", "f.*")
+    packs = P.assign_packs(first).checkpoint()
+    added = packs.groupBy("upload_id").agg(F.count(F.lit(1)).cast("int").alias("new_chunks"), F.sum("size").cast("long").alias("new_bytes"),
+                                           (F.max("pack_no") + 1).cast("int").alias("containers"))
+    counts = chunks.groupBy("upload_id").agg(F.count(F.lit(1)).cast("int").alias("n_chunks"))
+    report = (corpus.valid.select("upload_id", "path", "size").join(counts, "upload_id", "left").join(added, "upload_id", "left")
+              .na.fill(0).select("path", "size", "n_chunks", "new_chunks", "new_bytes", "containers")).checkpoint()
+    corpus.valid.join(chunks, "upload_id").select("path", "chunk_no", "offset", chunks["size"], "digest").write.parquet(f"{base}/recipes")
+    corpus.chunk_store().join(packs.select("digest", "upload_id", "pack_no", "pack_offset"), "digest").write.parquet(f"{base}/chunks")
+    (D.store_totals(report, chunks).crossJoin(report.agg(F.coalesce(F.sum("containers"), F.lit(0)).alias("containers")))
+     .write.parquet(f"{base}/totals"))
+    return report
+
+
 def store_recut_job(spark: SparkSession, folder: str) -> DataFrame:
     """The store of all uploads cut anew with window 64, modulus 512 and maximum 4096, every file proven unchanged."""
     from chunkrank.operators import store as S

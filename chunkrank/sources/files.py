@@ -12,6 +12,7 @@ import hashlib
 import sys
 import uuid
 from collections.abc import Iterator
+from functools import reduce
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -20,27 +21,45 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkrank.session import file_system
+from chunkrank.session import checkpoint_root, file_system
 
 #: How many bytes of files one task reads.
 TASK_BYTES = 128 << 20
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """``(name, size, modified_at)`` of every file below ``path``.
+
+    Tasks list the folders of one depth side by side and hand on the folders in
+    them, so the listing never passes through the driver.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, _ = file_system(path)
+        for batch in batches:
+            for folder in batch.column("name").to_pylist():
+                inside = system.get_file_info(fs.FileSelector(folder))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([f.path for f in inside], pa.string()), pa.array([f.size if f.is_file else None for f in inside], pa.int64()),
+                     pa.array([f.mtime for f in inside], pa.timestamp("us", "UTC"))], ["name", "size", "modified_at"])
+
+    checkpoint_root(spark)
+    folders, found = spark.createDataFrame([(file_system(path)[1],)], "name string"), []
+    while not folders.isEmpty():
+        inside = folders.select("name").repartition("name").mapInArrow(run, "name string, size long, modified_at timestamp").checkpoint()
+        found.append(inside.where("size is not null"))
+        folders = inside.where("size is null")
+    return reduce(DataFrame.union, found)
+
+
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """Every file under ``path`` as ``(file_id, size, content, modified_at)``; ``file_id`` is its URI.
 
     Empty files and names that begin with a dot or an underscore, which Spark's
-    own file sources leave out, are files like any other.  Names and sizes are
-    listed once, and tasks read the contents, about ``TASK_BYTES`` each.
+    own file sources leave out, are files like any other.
     """
-    system, root = file_system(path)
+    root = file_system(path)[1]
     uri = urlsplit(path)
     prefix = "file:" if uri.scheme in ("", "file") else f"{uri.scheme}://{uri.netloc if root.startswith('/') else ''}"
-    found = [(f.path, f.size, f.mtime) for f in system.get_file_info(fs.FileSelector(root, recursive=True)) if f.is_file]
-    listed = spark.createDataFrame(pa.table({
-        "name": pa.array([f[0] for f in found], pa.string()), "size": pa.array([f[1] for f in found], pa.int64()),
-        "modified_at": pa.array([f[2] for f in found], pa.timestamp("us", "UTC"))}))
-    tasks = max(spark.sparkContext.defaultParallelism, sum(f[1] for f in found) // TASK_BYTES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, _ = file_system(path)
@@ -52,6 +71,8 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
                     [pa.array([prefix + name]), pa.array([len(content)], pa.int64()), pa.array([content], pa.binary()),
                      batch.column("modified_at").slice(k, 1)], ["file_id", "size", "content", "modified_at"])
 
+    listed = list_files(spark, path)
+    tasks = max(spark.sparkContext.defaultParallelism, (listed.agg(F.sum("size")).first()[0] or 0) // TASK_BYTES)
     return listed.repartition(int(tasks), "name").mapInArrow(run, "file_id string, size long, content binary, modified_at timestamp")
 
 
