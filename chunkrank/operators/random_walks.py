@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chunkrank.operators.pagerank import RankGraph, _fixed_partitioning
+from chunkrank.operators.timeline import running_sums
+from chunkrank.session import checkpoint_root
 
 WALKERS_PER_CHUNK = 100_000
 
@@ -93,3 +95,41 @@ def monte_carlo_ranks(graph: RankGraph, alpha: float, walks_per_vertex: int = 12
     ids = graph.vertices.select(F.col("id"))
     return (ids.join(per_vertex, ids["id"] == per_vertex["at"], "left")
             .select("id", (F.coalesce(F.col("n"), F.lit(0)) / F.lit(float(grand))).alias("rank")))
+
+
+#: Walkers of one vertex that a task moves at a time.
+WALKERS_AT_ONCE = 10_000
+
+
+def fixed_walks(links: DataFrame, rounds: int = 10, per_vertex: int = 100, jump_percent: int = 15) -> DataFrame:
+    """Where walkers end that start ``per_vertex`` strong at every vertex: ``id``, ``walkers`` and ``rank``, their share.
+
+    ``links`` has ``link_id`` (unique), ``src`` and ``dst``.  Every draw comes from the
+    MD5 of vertex, round and walker, so runs give equal rows on any cluster.  A
+    walker jumps to any vertex in ``jump_percent`` of all draws and where no link
+    leads away, and else follows one of its vertex's links; self-loops are no links.
+    """
+    checkpoint_root(links.sparkSession)
+    ends = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct().withColumn("number", F.lit(1))
+    numbered = running_sums(ends, "id", ["number"]).withColumn("number", F.col("number") - 1)
+    # Links are numbered over all vertices first, so that a hub's links need not meet in one task.
+    ordered = links.where("src <> dst").select(F.struct("src", "link_id").alias("place"), "dst", F.lit(1).alias("number"))
+    ordered = running_sums(ordered, "place", ["number"]).select("place.src", "dst", "number").checkpoint()
+    firsts = ordered.groupBy("src").agg(F.min("number").alias("first"), F.count(F.lit(1)).alias("degree")).checkpoint()
+    vertices = numbered.join(firsts, numbered["id"] == firsts["src"], "left").select("id", "number", "first", "degree").checkpoint()
+    n = vertices.count()
+    state = vertices.select("id", F.lit(per_vertex).cast("long").alias("walkers"))
+    for k in range(1, rounds + 1):
+        groups = (state.join(vertices, "id").withColumn("group", F.explode(F.expr(f"sequence(0, (walkers - 1) div {WALKERS_AT_ONCE})")))
+                  .repartition("id", "group"))
+        walker = F.explode(F.expr(f"sequence(group * {WALKERS_AT_ONCE}, least(walkers, (group + 1) * {WALKERS_AT_ONCE}) - 1)"))
+        draws = groups.select("id", "first", "degree", walker.alias("j")).withColumn("h", F.md5(F.concat_ws(",", "id", F.lit(k), "j").cast("binary")))
+        draws = draws.selectExpr("first", "degree", "cast(conv(substring(h, 1, 8), 16, 10) as long) as a", "cast(conv(substring(h, 9, 15), 16, 10) as long) as b")
+        jumps = F.expr(f"a % 100 < {int(jump_percent)} or degree is null")
+        moved = (draws.select(jumps.alias("jumps"), F.when(jumps, F.col("b") % n).otherwise(F.col("first") + F.col("b") % F.col("degree")).alias("number"))
+                 .groupBy("jumps", "number").agg(F.count(F.lit(1)).alias("walkers"))).checkpoint()
+        arrived = (moved.where("jumps").join(vertices, "number").select("id", "walkers")
+                   .union(moved.where("not jumps").join(ordered, "number").select("dst", "walkers")))
+        state = arrived.groupBy("id").agg(F.sum("walkers").alias("walkers")).checkpoint()
+    walkers = F.coalesce("walkers", F.lit(0))
+    return vertices.select("id").join(state, "id", "left").select("id", walkers.alias("walkers"), (walkers / F.lit(float(per_vertex * max(n, 1)))).alias("rank"))

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from chunkrank.operators import graph as G
 from chunkrank.operators.dedup import count_distinct_by
 from chunkrank.operators import pagerank as PR
+from chunkrank.operators.random_walks import fixed_walks
+from chunkrank.operators.timeline import running_sums
 from chunkrank.session import scratch_path
 from chunkrank.sources import edges as E
 from chunkrank.sources import rank_io
@@ -384,6 +386,33 @@ def rank_text_folder(spark: SparkSession, folder: str, alpha: float, rounds: int
                             alpha, rounds, threshold)
 
 
+def crawl_html_pagerank_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranks of all URLs that crawled pages link from or to, after 10 rounds.
+
+    The ids given to the URLs and the links as edge-list text are written to new
+    folders ``urls`` and ``edges``.
+    """
+    base = scratch_path(spark, "html-ranking")
+    pages = read_table(spark, folder, "pages").where("url like 'http://%' or url like 'https://%'").select("url", "html")
+    pairs = E.edge_pairs(E.html_links(pages)).checkpoint()
+    urls = pairs.select(F.explode(F.array("src", "dst")).alias("url")).distinct().withColumn("id", F.lit(1))
+    running_sums(urls, "url", ["id"]).write.parquet(f"{base}/urls")
+    urls = spark.read.schema("url string, id long").parquet(f"{base}/urls")
+    for end in ("src", "dst"):
+        pairs = pairs.join(urls.withColumnsRenamed({"url": end, "id": f"{end}_id"}), end)
+    pairs = pairs.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"), "multiplicity").checkpoint()
+    lines = pairs.withColumn("weight", F.explode(F.expr("array_repeat(1, cast(multiplicity as int))")))
+    lines.select(F.concat_ws(" ", "src", "dst", "weight").alias("value")).write.text(f"{base}/edges")
+    crawled = pages.select(F.substring_index("url", "#", 1).alias("url"), F.lit(True).alias("crawled")).distinct()
+    return (_rank_pairs(pairs, ROUNDS).join(urls, "id").join(crawled, "url", "left")
+            .select("url", "rank", F.coalesce("crawled", F.lit(False)).alias("crawled")))
+
+
+def monte_carlo_pagerank_sample_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranks estimated by 100 walkers per vertex over 10 rounds, with draws that every run repeats."""
+    return fixed_walks(E.link_records(_links(spark, folder)))
+
+
 # ------------------------------------------------------------ link table
 
 def link_table_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ JVM-side column expression, so parsing stays inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Separators between tokens of an edge-list line: space, tab and carriage return.
@@ -55,14 +55,30 @@ def invalid_edge_lines(lines: DataFrame) -> DataFrame:
 def read_edge_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of all text files below a folder: ``(file_name, line_no, line)``, with ``line_no`` null.
 
-    Spark splits large files, so many tasks read one dump.  Numbering its lines
-    would take a pass in order; a line is identified by its file and text.
+    Spark splits large files, so many tasks read one dump.  Only reports of bad
+    lines need numbers; :func:`invalid_file_lines` finds them.
     """
     return (spark.read.option("recursiveFileLookup", True).text(path)
             .select(F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("long").alias("line_no"),
                     F.col("value").alias("line")))
 
 
+def invalid_file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_name, line_no, line)`` of the unreadable lines in all text files below a folder, numbered from 1 in each file.
+
+    Spark reads a large file in several stretches.  Each stretch counts its own
+    lines, and the counts of those before it give its first line's number.
+    """
+    lines = (spark.read.option("recursiveFileLookup", True).text(path)
+             .select(F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("stretch"),
+                     F.col("value").alias("line"), F.monotonically_increasing_id().alias("place")))
+    counts = lines.groupBy("file_name", "stretch").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("file_name").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.select("file_name", "stretch", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    parsed = with_parsed_edge(lines).where(~F.col("is_blank") & (F.col("src").isNull() | F.col("dst").isNull()))
+    return parsed.join(counts, ["file_name", "stretch"]).select("file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line")
+
+
 def read_edge_list(spark: SparkSession, path: str) -> DataFrame:
     """Read edge-list text files into ``(file_name, line, src, dst)`` rows, with null ids for invalid lines."""
     return with_parsed_edge(read_edge_lines(spark, path)).where(~F.col("is_blank")).select("file_name", "line", "src", "dst")
@@ -97,3 +113,22 @@ def edge_pairs(edges: DataFrame) -> DataFrame:
     """
     return (edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
             .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("multiplicity")))
+
+
+_ANCHOR_TAG = r"(?i)<a[ \t\r\n]([^>]*+)>"
+_HREF = r"(?i)href=\"([^\"]*)\""
+
+
+def html_links(pages: DataFrame) -> DataFrame:
+    """``(src, dst)`` of every link in ``pages(url, html)``, as URLs without their fragment.
+
+    Links to a path get the page's site before them; those to other schemes, to
+    places within the page and relative ones are left out.  Null pages have no links.
+    """
+    tags = pages.select("url", F.explode(F.regexp_extract_all("html", F.lit(_ANCHOR_TAG), F.lit(1))).alias("tag"))
+    targets = tags.where(F.col("tag").rlike(_HREF)).select("url", F.regexp_extract("tag", _HREF, 1).alias("target"))
+    site = F.regexp_extract("url", "^([^/?#]*://[^/?#]*)", 1)
+    whole = (F.when(F.col("target").startswith("/") & ~F.col("target").startswith("//"), F.concat(site, "target"))
+             .when(F.col("target").startswith("http://") | F.col("target").startswith("https://"), F.col("target")))
+    return (targets.select(F.substring_index("url", "#", 1).alias("src"), F.substring_index(whole, "#", 1).alias("dst"))
+            .where("dst is not null"))
