@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 import pandas as pd
 from pyspark.errors import AnalysisException
@@ -186,16 +187,11 @@ def repacked(chunks: DataFrame, capacity: int = PACK_CAPACITY) -> DataFrame:
                     (F.col("container_offset") + F.coalesce("before", F.lit(0))).alias("container_offset")))
 
 
-def compact(spark: SparkSession, base: str) -> DataFrame:
-    """Move the chunks of live files into full containers and drop all others.
+def write_compacted(spark: SparkSession, store: BatchStore, base: str) -> None:
+    """Make the live files of ``store`` the content of the one below ``base``, in full containers.
 
-    The new containers are written beside the old ones and replace them only when
-    every live file is restored from them with its old MD5.  Returns a row for
-    ``before`` and ``after`` with the number of containers and their bytes.
-    Changes of deleted paths stay, so that an old upload which is delivered again
-    does not bring its file back.
+    Nothing changes there unless every live file is restored from the new containers with its old MD5.
     """
-    store = open_store(spark, base)
     files = store.files().checkpoint()
     recipes = store.recipes.join(files.select("upload_id"), "upload_id", "left_semi").checkpoint()
     live = recipes.groupBy("digest").agg(F.first("size").alias("size"))
@@ -214,5 +210,55 @@ def compact(spark: SparkSession, base: str) -> DataFrame:
         "changes": last, "recipes": recipes,
         "containers": filled(pieces.select(F.col("new").alias("container"), "new_offset", "data"), "new_offset"),
         "places": moved.join(store.places.select("digest", "day"), "digest")}, replaces=True, check=same_files)
-    return (store.usage().select(F.lit("before").alias("state"), "*")
-            .union(open_store(spark, base).usage().select(F.lit("after").alias("state"), "*")))
+
+
+def before_and_after(before: BatchStore, after: BatchStore) -> DataFrame:
+    return before.usage().select(F.lit("before").alias("state"), "*").union(after.usage().select(F.lit("after").alias("state"), "*"))
+
+
+def compact(spark: SparkSession, base: str) -> DataFrame:
+    """Move the chunks of live files into full containers and drop all others.
+
+    The new containers are written beside the old ones and replace them only when
+    every live file is restored from them with its old MD5.  Returns a row for
+    ``before`` and ``after`` with the number of containers and their bytes.
+    Changes of deleted paths stay, so that an old upload which is delivered again
+    does not bring its file back.
+    """
+    store = open_store(spark, base)
+    write_compacted(spark, store, base)
+    return before_and_after(store, open_store(spark, base))
+
+
+def numbered(stores: list[BatchStore], table: str) -> DataFrame:
+    """A table of all stores, with the position of each in ``store``."""
+    return reduce(DataFrame.union, (getattr(s, table).withColumn("store", F.lit(k)) for k, s in enumerate(stores)))
+
+
+def merge(spark: SparkSession, bases: list[str], target: str) -> tuple[DataFrame, DataFrame]:
+    """Merge the stores below ``bases`` into a new one below ``target``, with each chunk once.
+
+    A path has the state of its last command in any store, so the order of
+    ``bases`` does not matter, and a later deletion in one store counts for all.
+    An upload that went to several stores has the same id in each.  Chunks that
+    only replaced or deleted files used stay behind; the old stores are not changed.
+
+    Returns the merged files, ``path, upload_id, size, n_chunks, content_md5`` and
+    the number of ``stores`` that held the path, and the containers and bytes
+    ``before`` and ``after``.
+    """
+    if not bases or committed(spark, target):
+        raise ValueError(f"a merge needs stores to read and a new place to write to, not {bases} and {target}")
+    stores = [open_store(spark, base) for base in bases]
+    name = F.concat_ws("/", "store", "container")  # the same name may stand for different containers in two stores
+    place = F.min(F.struct(name.alias("container"), "container_offset", "size", "day"))
+    united = BatchStore(
+        changes=numbered(stores, "changes").drop("store"),
+        recipes=numbered(stores, "recipes").drop("store").distinct(),
+        places=numbered(stores, "places").groupBy("digest").agg(place.alias("p")).select("digest", "p.*"),
+        containers=numbered(stores, "containers").withColumn("container", name).drop("store"))
+    write_compacted(spark, united, target)
+    merged = open_store(spark, target)
+    last = numbered(stores, "changes").groupBy("store", "path").agg(F.max(F.struct("key", "upload_id")).alias("c"))
+    holders = last.where("c.upload_id is not null").groupBy("path").agg(F.count(F.lit(1)).cast("int").alias("stores"))
+    return merged.files().join(holders, "path"), before_and_after(united, merged)

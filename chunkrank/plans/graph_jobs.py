@@ -22,6 +22,7 @@ from chunkrank.operators import graph as G
 from chunkrank.operators.dedup import count_distinct_by
 from chunkrank.operators import pagerank as PR
 from chunkrank.operators.random_walks import fixed_walks
+from chunkrank.operators.rank_origins import rank_origins
 from chunkrank.operators.timeline import running_sums
 from chunkrank.session import scratch_path
 from chunkrank.sources import edges as E
@@ -266,6 +267,15 @@ def host_rank_totals(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("pages"), F.sum("rank").alias("rank_total"), F.max("rank").alias("max_rank"))
 
 
+def host_rank_origins_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each host's rank comes from its own links, other hosts' links and random jumps.
+
+    Hosts that promote themselves have most of their rank from their own pages.
+    """
+    hosts = read_table(spark, folder, "web_nodes").select(F.col("node_id").alias("id"), F.col("host").alias("group"))
+    return rank_origins(_pairs(spark, folder), hosts, JUMP, ROUNDS).withColumnsRenamed({"group": "host", "linking_groups": "linking_hosts"})
+
+
 def _host_edges(spark: SparkSession, folder: str) -> DataFrame:
     """One row per link record whose two ends have registered hosts: ``(src, dst, h_src, h_dst)``."""
     records = E.link_records(_links(spark, folder))

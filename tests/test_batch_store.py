@@ -112,3 +112,24 @@ def test_an_empty_store(spark):
     B.append(spark, base, *frames(spark, [], []))
     B.compact(spark, base)
     assert B.open_store(spark, base).places.isEmpty()
+
+
+def test_merged_stores_hold_the_latest_file_of_each_path_and_each_chunk_once(spark):
+    uploads, requests = made_up(5, 70)
+    base = scratch_path(spark, "test-merge")
+    stores = [f"{base}/{k}" for k in range(4)]
+    shares = [([u for u in uploads if u[0] % 3 == k], [q for q in requests if q[0] % 3 == k]) for k in range(3)] + [([], [])]
+    for store, share in zip(stores, shares):
+        B.append(spark, store, *frames(spark, *share))
+    B.compact(spark, stores[0])
+    B.compact(spark, stores[1])  # names of containers now repeat between stores
+    merged, usage = B.merge(spark, stores[::-1], f"{base}/merged")
+    wanted = model(uploads, requests)
+    check_store(spark, B.open_store(spark, f"{base}/merged"), wanted)
+    held = [model(*share).live for share in shares]
+    assert {r.path: r.stores for r in merged.collect()} == {p: sum(p in live for live in held) for p in wanted.live}
+    sizes = {r.digest: r["size"] for r in B.open_store(spark, f"{base}/merged").places.collect()}
+    before, after = usage.orderBy(F.desc("state")).collect()
+    assert after.stored_bytes == sum(sizes.values()) < before.stored_bytes
+    with pytest.raises(ValueError):
+        B.merge(spark, stores, f"{base}/merged")
