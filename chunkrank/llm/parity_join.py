@@ -130,12 +130,21 @@ def linked_pairs(sets: list[np.ndarray], percent: int, sides: np.ndarray | None
     return out
 
 
-def candidate_families(sets: DataFrame) -> DataFrame:
-    """``(node, family)`` of sets that share a key with another; ``sets`` has ``node`` and ``keys``."""
-    keyed = sets.select("node", F.explode("keys").alias("key"))
+def key_links(sets: DataFrame) -> DataFrame:
+    """``(a, b)``: each of the sets ``(node, keys)`` that share a key, and the smallest one with that key.
+
+    There are far more keys than documents, so they are shuffled once: the smallest
+    sets are found, and joined with the others, where the keys of a value already are.
+    """
+    keyed = sets.select("node", F.explode("keys").alias("key")).where("key is not null").repartition("key")
     shared = (keyed.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"))
               .where("first <> last").select("key", "first"))
-    return components(keyed.join(shared, "key").select(F.col("node").alias("a"), F.col("first").alias("b")))
+    return keyed.join(shared.hint("shuffle_hash"), "key").select(F.col("node").alias("a"), F.col("first").alias("b"))
+
+
+def candidate_families(sets: DataFrame) -> DataFrame:
+    """``(node, family)`` of sets that share a key with another; ``sets`` has ``node`` and ``keys``."""
+    return components(key_links(sets))
 
 
 def family_links(members: DataFrame, words: int, percent: int) -> DataFrame:

@@ -71,3 +71,19 @@ def test_components_of_a_chain_a_star_and_a_loop(spark):
     edges = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 140)] + [(500, 500), (7, 3)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {k: 0 for k in range(41)} | {k: 100 for k in range(100, 140)}
+
+
+def test_keys_are_shuffled_once(spark):
+    sets = spark.createDataFrame([(3, [1, 2]), (1, [2, 5]), (2, [2, 7]), (4, [8])], "node long, keys array<long>")
+    limits = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {k: spark.conf.get(k, None) for k in limits}
+    for k in limits:  # as with more shared keys than can be sent to every task
+        spark.conf.set(k, "-1")
+    try:
+        links = parity_join.key_links(sets)
+        assert sorted(map(tuple, links.collect())) == [(1, 1), (2, 1), (3, 1)]
+        plan = links._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert plan.count("ReusedExchange") == 1 and plan.count("ShuffleQueryStage") == 2
