@@ -193,9 +193,10 @@ def cut_out(contents: DataFrame, wanted: DataFrame, keys) -> DataFrame:
     names = [c for c in wanted.columns if c not in keys]
     lists = wanted.groupBy(*keys).agg(F.collect_list(F.struct(*names)).alias("_wanted"))
     rows = contents.select(*keys, "content").join(lists, keys).dropDuplicates(keys)
-    piece = F.transform("_wanted", lambda w: F.struct(*[w[c].alias(c) for c in names], F.substring(
-        F.col("content"), (w["offset"] + 1).cast("int"), w["size"].cast("int")).alias("data")))
-    return rows.select(F.explode(piece).alias("piece")).select("piece.*")
+    # Listed first and cut after that: a lambda over the list would copy the whole content for each stretch.
+    listed = rows.select("content", F.explode("_wanted").alias("w"))
+    data = F.substring("content", (F.col("w.offset") + 1).cast("int"), F.col("w.size").cast("int"))
+    return listed.select(*[F.col("w")[c].alias(c) for c in names], data.alias("data"))
 
 
 class Uploads:

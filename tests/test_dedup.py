@@ -248,3 +248,22 @@ def test_near_duplicates_match_brute_force(spark, case):
         inter = len(sets[k[0]] & sets[k[1]])
         exact = inter / len(sets[k[0]] | sets[k[1]])
         assert exact >= 0.3 and abs(est - exact) <= 0.1
+
+
+def test_many_stretches_of_a_large_content_are_cut_in_a_short_time(spark):
+    import time
+    content = bytes(range(256)) * (1 << 16)  # copying its 16 MB for each stretch would take minutes
+    contents = spark.createDataFrame([(1, bytearray(content))], "id int, content binary")
+    wanted = spark.range(50_000).selectExpr("1 as id", "id * 300 as offset", "300 as size")
+    begun = time.monotonic()
+    found = D.cut_out(contents, wanted, ["id"]).selectExpr("offset", "md5(data) as digest").collect()
+    assert time.monotonic() - begun < 30
+    assert {r.offset: r.digest for r in found} == {k * 300: hashlib.md5(content[k * 300:k * 300 + 300]).hexdigest() for k in range(50_000)}
+
+
+def test_packs_of_uploads_that_span_batches():
+    import pyarrow as pa
+    rows = [(1, "a", 6), (1, "b", 4), (1, "c", 1), (2, "d", 20), (2, "e", 1), (3, "f", 5)]
+    batches = [pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows[k:k + 2])], ["upload_id", "digest", "size"]) for k in (0, 2, 4)]
+    found = [tuple(r.values()) for b in packing.pack_batches(iter(batches), 10) for r in b.to_pylist()]
+    assert found == [(1, "a", 0, 0, 6), (1, "b", 0, 6, 4), (1, "c", 1, 0, 1), (2, "d", 0, 0, 20), (2, "e", 1, 0, 1), (3, "f", 0, 0, 5)]
