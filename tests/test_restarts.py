@@ -154,6 +154,21 @@ def test_an_upload_stream_goes_on_after_stops(spark, monkeypatch):
     assert sorted(rejected) == sorted(r.upload_id for r in D.Uploads(raw).meta.where("reason IS NOT NULL").collect())
 
 
+def test_a_later_batch_writes_no_stored_bytes_again(spark):
+    import datetime as dt
+
+    from chunkrank.operators import store as S
+    from chunkrank.plans.stream_jobs import ingest_upload_stream
+    from chunkrank.sources.tables import FILE_UPLOADS
+    source, base = scratch_path(spark, "test-upload-files"), scratch_path(spark, "test-upload-stream")
+    for k in range(3):  # the same content under three paths, and a little more each time
+        row = (k, f"file {k}", bytearray(b"some text that all files share" * 20 + b"%d" % k), 4, 4, 16, dt.datetime(2026, 3, 2, k))
+        spark.createDataFrame([row], FILE_UPLOADS).coalesce(1).write.mode("append").parquet(source)
+    store = ingest_upload_stream(spark, source, base)
+    written = spark.read.parquet(f"{base}/store-*/unique_chunks")
+    assert store.catalog.count() == 3 and S.multiset_equal(written.select("digest"), store.chunks.select("digest"))
+
+
 def test_a_folder_of_text_files_is_ranked_as_its_lines(spark):
     from pyspark.sql import functions as F
     text = ["1 2 1\n2 3\r\n\n3 1 0.5\n", "4 1\rbad line\r4 4\n", "1 2 1"]
