@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -73,6 +75,24 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/jobs/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def measured_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Send a table to every task only if it turns out small, not because Spark expects it to be.
+
+    Spark cannot foresee how much a Python function returns.  Bytes of files read
+    from a short list of names would pass for small and be collected on the driver.
+    """
+    limit, measured = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    before = {k: spark.conf.get(k, None) for k in (limit, measured)}
+    spark.conf.set(measured, before[measured] or spark.conf.get(limit))
+    spark.conf.set(limit, "-1")
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system behind a path or URI as Spark writes it, and the path there."""
     if uri.startswith("file:") and not uri.startswith("file://"):

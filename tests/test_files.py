@@ -95,3 +95,23 @@ def test_many_hubs_are_ranked(spark):
     graph = PR.build_rank_graph(pairs, hot_targets=2)
     assert graph.vertices.where("salts > 1").count() == 12
     assert all(abs(r.rank - 1 / 12) < 1e-12 for r in PR.run_rounds(graph, 0.15, 3).ranks.collect())
+
+
+def test_contents_of_listed_files_are_not_sent_to_every_task(spark):
+    import pyarrow as pa
+
+    from chunkrank.session import measured_broadcasts
+
+    def read(batches):
+        for batch in batches:
+            for k in batch.column(0).to_pylist():
+                yield pa.RecordBatch.from_pydict({"k": pa.array([k], pa.int64()), "content": pa.array([bytes([k]) * 1_000_000], pa.binary())})
+
+    names, before = spark.range(24).withColumnRenamed("id", "k"), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    with measured_broadcasts(spark):
+        contents = [names.repartition(2).mapInArrow(read, "k long, content binary") for _ in range(2)]
+        joined = contents[0].join(contents[1].withColumnRenamed("content", "other"), "k")
+        assert sum(r.n for r in joined.selectExpr("length(content) + length(other) as n").collect()) == 48_000_000
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == before
