@@ -3,8 +3,8 @@
 Each merged batch is written as its own committed part (``batch=<id>``) and
 contains only records whose ``link_id`` is not in the table yet, so merging
 the same batch twice changes nothing and redelivered records are ignored.
-Nothing already written is rewritten: the cost of a merge is an anti join of
-the batch against the keys, not a copy of the table.
+Nothing already written is rewritten or shuffled: the keys of the table are read
+and compared with those of the batch where they lie, unless the batch is very large.
 """
 
 from __future__ import annotations
@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: The ids of a batch of up to so many records are sent to every task.
+SENT_IDS = 1_000_000
+
 LINK_TABLE_SCHEMA = T.StructType([
     T.StructField("link_id", T.LongType()),
     T.StructField("src", T.LongType()),
@@ -46,6 +49,8 @@ class LinkTable:
         """
         fresh = batch.select(*LINK_TABLE_SCHEMA.fieldNames()).dropDuplicates(["link_id"])
         known = self.read().select("link_id")
+        if batch.count() <= SENT_IDS:
+            known = known.join(F.broadcast(batch.select("link_id")), "link_id", "left_semi")
         new = fresh.join(known, "link_id", "left_anti").checkpoint(eager=True)
         n = new.count()
         if n:
