@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from chunkrank.operators import dedup as D
 from chunkrank.plans import dedup_jobs, graph_jobs
 from chunkrank.session import scratch_path
@@ -182,3 +184,14 @@ def test_a_folder_of_text_files_is_ranked_as_its_lines(spark):
     want = graph_jobs.run_text_ranking(spark, lines, scratch_path(spark, "test-text-lines"), 0.2, 4, 0.0)
     assert got == {r.id: r.rank for r in want.where(F.col("rank") > 0.06).collect()} and 4 not in got and len(got) == 3
     assert spark.read.parquet(f"{base}/quarantine").select("line").collect() == [("bad line",)]
+
+
+@pytest.mark.parametrize("sent", [0, 100])
+def test_links_are_merged_once_whatever_the_size_of_a_batch(spark, monkeypatch, sent):
+    from chunkrank.operators import link_table
+    monkeypatch.setattr(link_table, "SENT_IDS", sent)
+    table = link_table.LinkTable(spark, scratch_path(spark, "test-links"))
+    links = spark.range(20).selectExpr("id as link_id", "id % 3 as src", "id as dst", "1d as weight", "timestamp'2026-03-02' as seen_at")
+    batches = [links.where("link_id < 8"), links.where("link_id > 4").union(links.where("link_id > 15")), links]
+    assert [table.merge(b, str(k)) for k, b in enumerate(batches)] == [8, 12, 0]
+    assert sorted(r.link_id for r in table.read().collect()) == list(range(20))
