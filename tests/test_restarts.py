@@ -195,3 +195,14 @@ def test_links_are_merged_once_whatever_the_size_of_a_batch(spark, monkeypatch,
     batches = [links.where("link_id < 8"), links.where("link_id > 4").union(links.where("link_id > 15")), links]
     assert [table.merge(b, str(k)) for k, b in enumerate(batches)] == [8, 12, 0]
     assert sorted(r.link_id for r in table.read().collect()) == list(range(20))
+
+
+def test_known_links_stay_where_they_are_when_a_batch_is_large(spark, monkeypatch):
+    from chunkrank.operators import link_table
+    monkeypatch.setattr(link_table, "SENT_IDS", 5)
+    table = link_table.LinkTable(spark, scratch_path(spark, "test-large-batch"))
+    links = spark.range(40).selectExpr("id as link_id", "id % 3 as src", "id as dst", "1d as weight", "timestamp'2026-03-02' as seen_at")
+    sent, broadcast = [], link_table.F.broadcast
+    monkeypatch.setattr(link_table.F, "broadcast", lambda df: sent.append(df.count()) or broadcast(df))
+    assert [table.merge(links.where(f"link_id < {n}"), str(n)) for n in (20, 40)] == [20, 20]
+    assert sum(sent) == 40 and max(sent) < 20  # each id of the second batch is looked up in one of several shares
