@@ -86,12 +86,11 @@ def block_exits(content: bytes, lead: int, m: int, q: int, largest: int) -> np.n
     cuts, entry = np.unique(lead - np.arange(largest + 1), return_inverse=True)  # each entry's latest cut
     while len(cuts) > 1:
         after = next_cuts(cuts, points, m, largest)
-        running = after < end
+        running = (after < end) & (cuts < cuts[-1])  # only those behind the last go on, so that all soon fall together
         if not running.any():
             break
         cuts, merged = np.unique(np.where(running, after, cuts), return_inverse=True)
-        if len(cuts) < len(merged):
-            entry = merged[entry]
+        entry = merged[entry]
     else:
         cuts = np.array([*cuts, *cuts_before(end, int(cuts[0]), points.tolist(), m, largest)])[-1:]
     return (end - cuts)[entry] if len(cuts) > 1 else end - cuts

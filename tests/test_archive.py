@@ -36,6 +36,13 @@ def test_blocks_know_where_the_last_cut_lies(name, size):
         assert end - entry == cuts[cuts < end].max(), start
 
 
+def test_cuts_of_all_entries_soon_fall_together(monkeypatch):
+    steps, step = [], A.next_cuts
+    monkeypatch.setattr(A, "next_cuts", lambda *a: steps.append(1) or step(*a))
+    content = random.Random(9).randbytes(200_000)
+    assert len(A.block_exits(content, 4096, 64, 512, 4096)) == 1 and len(steps) < 50
+
+
 @pytest.mark.parametrize(("block", "chained"), [(90, 7), (4096, 3), (1 << 20, 1024)])
 def test_an_uploaded_archive_is_cut_as_in_one_pass(spark, monkeypatch, block, chained):
     monkeypatch.setattr(A, "CHAINED_BLOCKS", chained)
