@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chunkrank.functions import draws
 from chunkrank.operators.pagerank import RankGraph, _fixed_partitioning
 from chunkrank.operators.timeline import running_sums
 from chunkrank.session import checkpoint_root
@@ -117,17 +118,16 @@ def fixed_walks(links: DataFrame, rounds: int = 10, per_vertex: int = 100, jump_
     ordered = running_sums(ordered, "place", ["number"]).select("place.src", "dst", "number").checkpoint()
     firsts = ordered.groupBy("src").agg(F.min("number").alias("first"), F.count(F.lit(1)).alias("degree")).checkpoint()
     vertices = numbered.join(firsts, numbered["id"] == firsts["src"], "left").select("id", "number", "first", "degree").checkpoint()
-    n = vertices.count()
+    n, jump_percent = vertices.count(), int(jump_percent)
+    # Few bytes stand for many walkers: a number given here keeps Spark from joining their partitions.
+    parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     state = vertices.select("id", F.lit(per_vertex).cast("long").alias("walkers"))
     for k in range(1, rounds + 1):
         groups = (state.join(vertices, "id").withColumn("group", F.explode(F.expr(f"sequence(0, (walkers - 1) div {WALKERS_AT_ONCE})")))
-                  .repartition("id", "group"))
-        walker = F.explode(F.expr(f"sequence(group * {WALKERS_AT_ONCE}, least(walkers, (group + 1) * {WALKERS_AT_ONCE}) - 1)"))
-        draws = groups.select("id", "first", "degree", walker.alias("j")).withColumn("h", F.md5(F.concat_ws(",", "id", F.lit(k), "j").cast("binary")))
-        draws = draws.selectExpr("first", "degree", "cast(conv(substring(h, 1, 8), 16, 10) as long) as a", "cast(conv(substring(h, 9, 15), 16, 10) as long) as b")
-        jumps = F.expr(f"a % 100 < {int(jump_percent)} or degree is null")
-        moved = (draws.select(jumps.alias("jumps"), F.when(jumps, F.col("b") % n).otherwise(F.col("first") + F.col("b") % F.col("degree")).alias("number"))
-                 .groupBy("jumps", "number").agg(F.count(F.lit(1)).alias("walkers"))).checkpoint()
+                  .repartition(parts, "id", "group")
+                  .selectExpr("id", "first", "degree", f"group * {WALKERS_AT_ONCE} as low", f"least(walkers, (group + 1) * {WALKERS_AT_ONCE}) as high"))
+        moved = (groups.mapInArrow(lambda batches, k=k: draws.move_batches(batches, k, n, jump_percent), "jumps boolean, number long, walkers long")
+                 .groupBy("jumps", "number").agg(F.sum("walkers").alias("walkers"))).checkpoint()
         arrived = (moved.where("jumps").join(vertices, "number").select("id", "walkers")
                    .union(moved.where("not jumps").join(ordered, "number").select("dst", "walkers")))
         state = arrived.groupBy("id").agg(F.sum("walkers").alias("walkers")).checkpoint()

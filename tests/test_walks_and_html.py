@@ -46,6 +46,18 @@ PAGES = [
 ]
 
 
+def test_draws_are_those_of_the_md5_of_each_text():
+    import hashlib
+
+    import numpy as np
+
+    from chunkrank.functions.draws import draws
+    prefixes, low, high = [b"7,1,", b"-9223372036854775808,10,", b"123456,3,", b"8,1,"], np.array([0, 95, 9998, 5]), np.array([120, 103, 10_003, 5])
+    found = sorted((int(o), int(a), int(b)) for part in draws(prefixes, low, high) for o, a, b in zip(*part))
+    texts = [(k, hashlib.md5(p + b"%d" % j).hexdigest()) for k, p in enumerate(prefixes) for j in range(low[k], high[k])]
+    assert found == sorted((k, int(h[:8], 16), int(h[8:23], 16)) for k, h in texts)
+
+
 def test_links_of_html_pages(spark):
     found = E.html_links(spark.createDataFrame(PAGES, "page_id long, url string, html string").where("url like 'http%'"))
     assert sorted(tuple(r) for r in found.collect()) == sorted([
