@@ -134,14 +134,15 @@ def append(spark: SparkSession, base: str, uploads: DataFrame, requests: DataFra
     last = (commands.withColumn("day", day_of(F.col("key.t"))).groupBy("path", "day")
             .agg(F.max(F.struct("key", "upload_id", "size", "content_md5")).alias("c")).select("path", "day", "c.*")
             .join(store.changes.select("path", "key"), ["path", "key"], "left_anti")).checkpoint()
-    recipes = corpus.chunks().join(last.select("upload_id", "day"), "upload_id").checkpoint()
+    chunks = corpus.chunk_rows().dropDuplicates(["upload_id", "chunk_no"])
+    recipes = chunks.join(last.select("upload_id", "day"), "upload_id").checkpoint()
     counts = recipes.groupBy("upload_id").agg(F.count(F.lit(1)).cast("int").alias("n_chunks"))
     changes = last.join(counts, "upload_id", "left").withColumn(
         "n_chunks", F.when(F.col("upload_id").isNotNull(), F.coalesce("n_chunks", F.lit(0))))
 
     new = (recipes.groupBy("digest").agg(F.min(F.struct("day", "upload_id", "chunk_no", "offset", "size")).alias("o"))
-           .join(store.places.select("digest"), "digest", "left_anti").select("digest", "o.*")).checkpoint()
-    packed = (assign_packs(new).join(new.select("upload_id", "digest", "offset", "day"), ["upload_id", "digest"])
+           .join(store.places.select("digest"), "digest", "left_anti").select("digest", "o.*"))
+    packed = (assign_packs(new, also=("offset", "day"))
               .withColumn("container", F.concat_ws("-", "day", "upload_id", "pack_no", F.lit(uuid.uuid4().hex[:8])))).checkpoint()
     pieces = D.cut_out(uploads.where(D.is_valid()), packed.select("upload_id", "offset", "size", "container", "pack_offset"), ["upload_id"])
     commit(spark, base, {
